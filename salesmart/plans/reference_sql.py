@@ -214,13 +214,14 @@ FROM firsts f JOIN (
 DEDUPE_CATALOG_SQL = """
 WITH s AS (SELECT *, row_number() OVER () AS file_order FROM stands),
      m AS (SELECT *, CAST(price AS DECIMAL(18,2)) AS cents, row_number() OVER () AS file_order FROM menu)
-SELECT 'vendor' AS kind, vendor_id AS id, arg_min(vendor_name, file_order) AS name, CAST(NULL AS DECIMAL(18,2)) AS price,
-       COUNT(*) AS copies, COUNT(DISTINCT (vendor_name,)) > 1 AS conflicting
-FROM s GROUP BY vendor_id
+SELECT 'vendor' AS kind, vendor_id AS id, vendor_name AS name, CAST(NULL AS DECIMAL(18,2)) AS price,
+       count(*) OVER (PARTITION BY vendor_id) AS copies,
+       count(DISTINCT (vendor_name,)) OVER (PARTITION BY vendor_id) > 1 AS conflicting
+FROM s QUALIFY row_number() OVER (PARTITION BY vendor_id ORDER BY file_order) = 1
 UNION ALL
-SELECT 'product', product_id, arg_min(product_name, file_order), arg_min(cents, file_order), COUNT(*),
-       COUNT(DISTINCT (product_name, cents)) > 1
-FROM m GROUP BY product_id
+SELECT 'product', product_id, product_name, cents, count(*) OVER (PARTITION BY product_id),
+       count(DISTINCT (product_name, cents)) OVER (PARTITION BY product_id) > 1
+FROM m QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY file_order) = 1
 """
 
 ORPHAN_SALES_SQL = STAR_CTES + """
