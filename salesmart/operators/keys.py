@@ -2,9 +2,9 @@
 
 A global ``row_number()`` would pull every row into one task.  Instead the rows
 are range-partitioned on the order columns (Spark samples the bounds), sorted
-inside each partition and given their position there.  That layout is made
-durable with a reliable ``checkpoint()`` into ``spark.checkpoint.dir``, so a
-lost executor cannot re-sample different bounds half way.  The per-partition
+inside each partition and given their position there.  That layout is written
+once to a table under ``spark.checkpoint.dir`` (``materialize``), so a lost
+executor cannot re-sample different bounds half way.  The per-partition
 row counts (one row per partition) are turned into offsets by a running sum and
 broadcast back; the key is ``start + offset + position + 1``.
 
@@ -18,13 +18,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesmart.sources.scratch import materialize
+
 # monotonically_increasing_id() keeps the partition index above bit 33.
 _PARTITION_SHIFT = 33
 _POSITION_MASK = (1 << _PARTITION_SHIFT) - 1
 
 
 def require_checkpoint_dir(df: DataFrame) -> None:
-    """Fail early with a clear message when no reliable checkpoint folder is set."""
+    """Fail early with a clear message when no shared checkpoint folder is set."""
     sc = df.sparkSession.sparkContext
     if sc.getCheckpointDir() is None:
         configured = df.sparkSession.conf.get("spark.checkpoint.dir", None)
@@ -49,8 +51,8 @@ def assign_surrogate_keys(
         df.repartitionByRange(n, *order_by)
         .sortWithinPartitions(*order_by)
         .withColumn("_pos", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
+    placed = materialize(placed, "keys")
     placed = placed.withColumn("_part", F.shiftright("_pos", _PARTITION_SHIFT)).withColumn(
         "_local", F.col("_pos").bitwiseAND(F.lit(_POSITION_MASK))
     )

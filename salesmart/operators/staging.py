@@ -77,7 +77,12 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         .when(F.col("timestamp").isNull(), F.lit("time"))
         .when(~numbers_ok, F.lit("number"))
     )
-    return typed.withColumn("reason", reason).drop("_fields", "_n", "_v", "_p", "_q", "_a")
+    out = typed.withColumn("reason", reason).drop("_fields", "_n", "_v", "_p", "_q", "_a")
+    # A later filter on ``reason`` would otherwise be pushed below this
+    # projection with every parsed field inlined into it, re-running the split
+    # and the regular expressions many times per line.  Re-emitting the row
+    # through a one-element generator keeps the parse evaluated once.
+    return out.select(F.inline(F.array(F.struct(*[F.col(c) for c in out.columns]))))
 
 
 def good_lines(classified: DataFrame) -> DataFrame:

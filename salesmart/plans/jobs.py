@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.sources.scratch import materialize
+
 from salesmart import schemas
 from salesmart.operators import quality as Q
 from salesmart.operators import staging as S
@@ -320,7 +322,7 @@ def load_from_staging(spark: SparkSession, source_dir: str) -> DataFrame:
 
     wh = _warehouse(spark, "staging")
     wh.create(["quarantine"])
-    classified = _classified(spark, source_dir).checkpoint(eager=True)
+    classified = materialize(_classified(spark, source_dir))
     wh.append("quarantine", S.quarantined_lines(classified))
     good = S.good_lines(classified).withColumn(
         "_arrival", F.struct(F.col("file_name").alias("file"), F.col("line_no").cast("bigint").alias("row"))
@@ -351,7 +353,7 @@ def _append_priced(spark: SparkSession, source_dir: str) -> tuple[Warehouse, Dat
     raw = read_raw(spark, source_dir)
     wh.append("transactions", raw.transactions(arrival=False))
     start = wh.max_key("transactions", "transaction_id")
-    new = as_new_sales(price_lines(raw.pos_lines(), raw.menu()), start).checkpoint(eager=True)
+    new = materialize(as_new_sales(price_lines(raw.pos_lines(), raw.menu()), start))
     wh.append("transactions", new.withColumn("amount", F.col("amount").cast("double")))
     return wh, new
 

@@ -16,6 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.sources.scratch import materialize
+
 from salesmart.operators.star import (
     catalog_products,
     catalog_vendors,
@@ -71,7 +73,7 @@ def load_dim_product(wh: Warehouse, menu: DataFrame) -> int:
 
 def load_dim_time(wh: Warehouse, parsed: DataFrame) -> int:
     """Append unseen parsed instants with ``time_id``s above the stored maximum, in time order."""
-    instants = sale_instants(parsed).checkpoint(eager=True)
+    instants = materialize(sale_instants(parsed))
     lo, hi = instants.agg(F.min("timestamp"), F.max("timestamp")).first()
     if lo is None:
         return 0
@@ -90,7 +92,7 @@ def load_fact_sales(wh: Warehouse, parsed: DataFrame) -> tuple[int, int]:
     Per transaction id only its first row in arrival order counts, and an id
     already loaded or already rejected is never looked at again.
     """
-    first = first_sales(parsed).checkpoint(eager=True)
+    first = materialize(first_sales(parsed))
     lo, hi = first.agg(F.min("transaction_id"), F.max("transaction_id")).first()
     if lo is None:
         return 0, 0
@@ -99,7 +101,7 @@ def load_fact_sales(wh: Warehouse, parsed: DataFrame) -> tuple[int, int]:
         wh.read("fact_sales").where(in_range).select("transaction_id")
         .unionByName(wh.read("rejected_sales").where(in_range).select("transaction_id"))
     )
-    fresh = first.join(seen, "transaction_id", "left_anti").checkpoint(eager=True)
+    fresh = materialize(first.join(seen, "transaction_id", "left_anti"))
     rejected = _append_new(wh, "rejected_sales", rejected_sales_rows(fresh))
     sales = clean_sales(fresh)
     t_lo, t_hi = sales.agg(F.min("instant"), F.max("instant")).first()

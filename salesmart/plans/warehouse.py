@@ -88,10 +88,9 @@ class Warehouse:
         for name in names:
             if self.exists(name):
                 continue
-            writer = self.spark.createDataFrame([], TABLES[name]).write.mode("ignore")
-            if name in PARTITIONS:
-                writer = writer.partitionBy(*PARTITIONS[name])
-            writer.parquet(self.path(name))
+            # An empty folder is an empty table: every read declares the schema.
+            p, fs = self._hadoop_path(name)
+            fs.mkdirs(p)
             created.append(name)
         return created
 
