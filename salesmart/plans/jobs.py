@@ -299,8 +299,12 @@ def _classified(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def read_staging_csv(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Good staged sale lines, typed."""
-    return S.good_lines(_classified(spark, source_dir))
+    """Good staged sale lines, typed; bad lines go to the quarantine side table."""
+    wh = _warehouse(spark, "staging")
+    wh.create(["quarantine"])
+    classified = materialize(_classified(spark, source_dir))
+    wh.append("quarantine", S.quarantined_lines(classified))
+    return S.good_lines(classified)
 
 
 def staging_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -313,7 +317,7 @@ def staging_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def duplicate_staged_batches(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged files whose sales repeat another file's sales."""
-    return S.duplicate_batches(read_staging_csv(spark, source_dir))
+    return S.duplicate_batches(S.good_lines(_classified(spark, source_dir)))
 
 
 def load_from_staging(spark: SparkSession, source_dir: str) -> DataFrame:

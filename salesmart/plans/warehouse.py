@@ -108,8 +108,17 @@ class Warehouse:
         writer.parquet(self.path(name))
 
     def max_key(self, name: str, key: str) -> int:
-        value = self.read(name).agg(F.max(key)).first()[0]
-        return int(value or 0)
+        """The largest stored key, read from Parquet metadata in the normal case.
+
+        Keys are unique and positive, so the largest is at least the row count
+        (which Spark takes from file footers) and equals it unless a crashed
+        load left higher keys behind.  Only row groups whose statistics allow a
+        key above the count are then read.
+        """
+        table = self.read(name)
+        rows = table.count()
+        above = table.where(F.col(key) > F.lit(rows)).agg(F.max(key)).first()[0]
+        return int(max(rows, above or 0))
 
     def count(self, name: str) -> int:
         return self.read(name).count()
