@@ -1,10 +1,13 @@
 """First-row-per-key reduction of key-less exports.
 
 "First" means first in arrival (file) order, the ``_arrival`` column the
-readers attach.  The reduction is one ``groupBy`` whose aggregate is the
-minimum of ``struct(_arrival, columns...)``: Spark computes it partially on
-each map partition before the shuffle, so a key holding a third of all rows
-still sends one row per map partition, never the whole group to one task.
+readers attach.  The reduction is one ``groupBy`` with one ``min_by(column,
+_arrival)`` per column: arrival positions are unique, so every column comes
+from the same row.  Spark computes it partially on each map partition before
+the shuffle, so a key holding a third of all rows still sends one row per map
+partition, never the whole group to one task; with a numeric arrival and
+fixed-width columns the aggregation is hash-based, and columns a query does
+not use are pruned from the scan.
 """
 
 from __future__ import annotations
@@ -35,18 +38,21 @@ def first_per_key(
     """
     keys = list(keys)
     columns = [c for c in columns if c not in keys]
-    first = F.min(F.struct(F.col(ARRIVAL).alias("_a"), *[F.col(c) for c in columns])).alias("_first")
-    aggs = [first]
+    aggs = [F.min_by(F.col(c), F.col(ARRIVAL)).alias(c) for c in columns]
+    if keep_arrival:
+        aggs.append(F.min(ARRIVAL).alias(ARRIVAL))
     if copies:
         aggs.append(F.count(F.lit(1)).alias(copies))
     if differing:
         row = F.struct(*[F.col(c) for c in keys + columns])
         aggs.append(F.min(row).alias("_lo"))
         aggs.append(F.max(row).alias("_hi"))
+    if not aggs:
+        return df.select(*keys).distinct()
     grouped = df.groupBy(*keys).agg(*aggs)
-    out = [F.col(k) for k in keys] + [F.col(f"_first.{c}").alias(c) for c in columns]
+    out = [F.col(k) for k in keys] + [F.col(c) for c in columns]
     if keep_arrival:
-        out.append(F.col("_first._a").alias(ARRIVAL))
+        out.append(F.col(ARRIVAL))
     if copies:
         out.append(F.col(copies))
     if differing:

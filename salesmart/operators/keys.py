@@ -44,6 +44,17 @@ def assign_surrogate_keys(
     num_partitions: int | None = None,
 ) -> DataFrame:
     """Add ``key`` = ``start_after`` + 1 + rank of the row in ``order_by`` order."""
+    return numbered_with_count(df, order_by, key, start_after, num_partitions)[0]
+
+
+def numbered_with_count(
+    df: DataFrame,
+    order_by: Sequence[str],
+    key: str,
+    start_after: int = 0,
+    num_partitions: int | None = None,
+) -> tuple[DataFrame, int]:
+    """``assign_surrogate_keys`` plus the number of rows, read from the intermediate table's footers."""
     require_checkpoint_dir(df)
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -53,6 +64,7 @@ def assign_surrogate_keys(
         .withColumn("_pos", F.monotonically_increasing_id())
     )
     placed = materialize(placed, "keys")
+    total = placed.count()
     placed = placed.withColumn("_part", F.shiftright("_pos", _PARTITION_SHIFT)).withColumn(
         "_local", F.col("_pos").bitwiseAND(F.lit(_POSITION_MASK))
     )
@@ -63,4 +75,4 @@ def assign_surrogate_keys(
     numbered = placed.join(F.broadcast(offsets), "_part").withColumn(
         key, F.lit(int(start_after)) + F.col("_offset") + F.col("_local") + 1
     )
-    return numbered.drop("_pos", "_part", "_local", "_offset")
+    return numbered.drop("_pos", "_part", "_local", "_offset"), total

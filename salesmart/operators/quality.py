@@ -20,7 +20,7 @@ RAW_SALE_COLUMNS = ["transaction_id", "timestamp", "vendor_id", "product_id", "q
 def rejected_sales(transactions: DataFrame) -> DataFrame:
     """Per reason (``null_time``, ``bad_time``): ids whose first row was rejected, and their rows."""
     first = first_sales(parse_transactions(transactions)).where(F.col("instant").isNull())
-    reason = F.when(F.col("timestamp").isNull(), F.lit("null_time")).otherwise(F.lit("bad_time"))
+    reason = F.when(F.col("time_missing"), F.lit("null_time")).otherwise(F.lit("bad_time"))
     return first.groupBy(reason.alias("reason")).agg(
         F.count(F.lit(1)).alias("ids"), F.sum("rows").cast("bigint").alias("rows")
     )

@@ -26,9 +26,11 @@ from pyspark.sql import functions as F
 
 from salesmart.functions import cents, parse_sale_time
 from salesmart.operators.dedupe import first_per_key
-from salesmart.operators.keys import assign_surrogate_keys
+from salesmart.operators.keys import assign_surrogate_keys, numbered_with_count
 
-SALE_COLUMNS = ["timestamp", "instant", "vendor_id", "product_id", "quantity", "amount"]
+# Columns of a sale's first row that the star needs; all fixed-width, so the
+# first-row reduction runs as a hash aggregation.
+SALE_COLUMNS = ["instant", "time_missing", "vendor_id", "product_id", "quantity", "amount"]
 
 
 def parse_transactions(transactions: DataFrame) -> DataFrame:
@@ -48,8 +50,12 @@ def catalog_products(menu: DataFrame) -> DataFrame:
 
 
 def first_sales(parsed: DataFrame) -> DataFrame:
-    """Per transaction id its first row in file order, with ``rows`` = rows of the id."""
-    return first_per_key(parsed, ["transaction_id"], SALE_COLUMNS, copies="rows")
+    """Per transaction id its first row in file order, with ``rows`` = rows of the id.
+
+    ``time_missing`` tells a null time text from an unparseable one.
+    """
+    flagged = parsed.withColumn("time_missing", F.col("timestamp").isNull())
+    return first_per_key(flagged, ["transaction_id"], SALE_COLUMNS, copies="rows")
 
 
 def clean_sales(first: DataFrame) -> DataFrame:
@@ -59,7 +65,7 @@ def clean_sales(first: DataFrame) -> DataFrame:
 
 def rejected_sales_rows(first: DataFrame) -> DataFrame:
     """First rows whose time is null (``null_time``) or unparseable (``bad_time``)."""
-    reason = F.when(F.col("timestamp").isNull(), F.lit("null_time")).otherwise(F.lit("bad_time"))
+    reason = F.when(F.col("time_missing"), F.lit("null_time")).otherwise(F.lit("bad_time"))
     return first.where(F.col("instant").isNull()).select("transaction_id", reason.alias("reason"), "rows")
 
 
@@ -86,6 +92,12 @@ def number_instants(instants: DataFrame, start_after: int = 0) -> DataFrame:
     return with_time_parts(assign_surrogate_keys(instants, ["timestamp"], "time_id", start_after))
 
 
+def number_instants_counted(instants: DataFrame, start_after: int = 0) -> tuple[DataFrame, int]:
+    """``number_instants`` plus the number of instants numbered."""
+    keyed, n = numbered_with_count(instants, ["timestamp"], "time_id", start_after)
+    return with_time_parts(keyed), n
+
+
 def number_sales(sales: DataFrame, start_after: int = 0) -> DataFrame:
     """Give distinct sales consecutive ``sale_id``s in ``transaction_id`` order."""
     return assign_surrogate_keys(sales, ["transaction_id"], "sale_id", start_after)

@@ -356,7 +356,7 @@ def _append_priced(spark: SparkSession, source_dir: str) -> tuple[Warehouse, Dat
     wh.create(["transactions"])
     raw = read_raw(spark, source_dir)
     wh.append("transactions", raw.transactions(arrival=False))
-    start = wh.max_key("transactions", "transaction_id")
+    start = wh.max_key("transactions", "transaction_id", unique=False)
     new = materialize(as_new_sales(price_lines(raw.pos_lines(), raw.menu()), start))
     wh.append("transactions", new.withColumn("amount", F.col("amount").cast("double")))
     return wh, new

@@ -23,7 +23,7 @@ from salesmart.operators.star import (
     catalog_vendors,
     clean_sales,
     first_sales,
-    number_instants,
+    number_instants_counted,
     number_sales,
     parse_transactions,
     rejected_sales_rows,
@@ -73,7 +73,7 @@ def load_dim_product(wh: Warehouse, menu: DataFrame) -> int:
 
 def load_dim_time(wh: Warehouse, parsed: DataFrame) -> int:
     """Append unseen parsed instants with ``time_id``s above the stored maximum, in time order."""
-    instants = materialize(sale_instants(parsed))
+    instants = materialize(sale_instants(parsed), "instants")
     lo, hi = instants.agg(F.min("timestamp"), F.max("timestamp")).first()
     if lo is None:
         return 0
@@ -82,17 +82,20 @@ def load_dim_time(wh: Warehouse, parsed: DataFrame) -> int:
         & F.col("timestamp").between(_ntz(lo), _ntz(hi))
     )
     new = instants.join(stored.select("timestamp"), "timestamp", "left_anti")
-    numbered = number_instants(new, wh.max_key("dim_time", "time_id"))
-    return _append_new(wh, "dim_time", numbered.withColumn("sale_date", F.to_date("timestamp")))
+    numbered, n = number_instants_counted(new, wh.max_key("dim_time", "time_id"))
+    if n:
+        wh.append("dim_time", numbered.withColumn("sale_date", F.to_date("timestamp")))
+    return n
 
 
 def load_fact_sales(wh: Warehouse, parsed: DataFrame) -> tuple[int, int]:
     """Append clean sales not loaded yet; record newly rejected ones.  Returns (loaded, rejected).
 
     Per transaction id only its first row in arrival order counts, and an id
-    already loaded or already rejected is never looked at again.
+    already loaded or already rejected is never looked at again.  ``dim_time``
+    must already hold every parseable instant of ``parsed``.
     """
-    first = materialize(first_sales(parsed))
+    first = materialize(first_sales(parsed), "first-sales")
     lo, hi = first.agg(F.min("transaction_id"), F.max("transaction_id")).first()
     if lo is None:
         return 0, 0
@@ -101,23 +104,29 @@ def load_fact_sales(wh: Warehouse, parsed: DataFrame) -> tuple[int, int]:
         wh.read("fact_sales").where(in_range).select("transaction_id")
         .unionByName(wh.read("rejected_sales").where(in_range).select("transaction_id"))
     )
-    fresh = materialize(first.join(seen, "transaction_id", "left_anti"))
-    rejected = _append_new(wh, "rejected_sales", rejected_sales_rows(fresh))
-    sales = clean_sales(fresh)
-    t_lo, t_hi = sales.agg(F.min("instant"), F.max("instant")).first()
-    if t_lo is None:
-        return 0, rejected
+    fresh = materialize(first.join(seen, "transaction_id", "left_anti"), "fresh-sales")
+    clean_n, rejected_n, t_lo, t_hi = fresh.agg(
+        F.count("instant"),
+        F.count(F.when(F.col("instant").isNull(), F.lit(1))),
+        F.min("instant"),
+        F.max("instant"),
+    ).first()
+    if rejected_n:
+        wh.append("rejected_sales", rejected_sales_rows(fresh))
+    if not clean_n:
+        return 0, int(rejected_n)
     times = wh.read("dim_time").where(
         F.col("sale_date").between(F.lit(t_lo.date()), F.lit(t_hi.date()))
         & F.col("timestamp").between(_ntz(t_lo), _ntz(t_hi))
     ).select("time_id", F.col("timestamp").alias("instant"))
-    keyed = sales.join(times, "instant").select(
+    keyed = clean_sales(fresh).join(times, "instant").select(
         "transaction_id", "vendor_id", "product_id", "time_id", "quantity", "amount", F.col("instant").alias("timestamp")
     )
     numbered = number_sales(keyed, wh.max_key("fact_sales", "sale_id")).withColumn(
         "sale_date", F.to_date("timestamp")
     )
-    return _append_new(wh, "fact_sales", numbered), rejected
+    wh.append("fact_sales", numbered)
+    return int(clean_n), int(rejected_n)
 
 
 def load_star(wh: Warehouse, stands: DataFrame, menu: DataFrame, transactions: DataFrame) -> LoadResult:

@@ -107,15 +107,19 @@ class Warehouse:
             writer = out.write.mode("append").partitionBy(*PARTITIONS[name])
         writer.parquet(self.path(name))
 
-    def max_key(self, name: str, key: str) -> int:
-        """The largest stored key, read from Parquet metadata in the normal case.
-
-        Keys are unique and positive, so the largest is at least the row count
-        (which Spark takes from file footers) and equals it unless a crashed
-        load left higher keys behind.  Only row groups whose statistics allow a
-        key above the count are then read.
+    def max_key(self, name: str, key: str, unique: bool = True) -> int:
+        """The largest stored key (0 for an empty table).
+
+        For a table whose keys are unique and positive (the star's surrogate
+        keys) it is read from Parquet metadata in the normal case: the largest
+        key is at least the row count (taken from file footers) and equals it
+        unless a crashed load left higher keys behind, and only row groups whose
+        statistics allow a key above the count are read.  Tables that may repeat
+        keys are scanned.
         """
         table = self.read(name)
+        if not unique:
+            return int(table.agg(F.max(key)).first()[0] or 0)
         rows = table.count()
         above = table.where(F.col(key) > F.lit(rows)).agg(F.max(key)).first()[0]
         return int(max(rows, above or 0))

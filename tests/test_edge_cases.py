@@ -155,3 +155,24 @@ def test_memory_star_reports_on_given_frames(spark):
     star = MemoryStar(stands, menu, tx)
     assert [tuple(r) for r in top_vendors(star).collect()] == [(1, "A", 2.0)]
     assert recent_sales(star).count() == 1
+
+
+def test_file_order_across_files(spark):
+    import os
+    import tempfile
+
+    from salesmart import schemas
+    from salesmart.operators.dedupe import first_per_key
+    from salesmart.sources import read_table
+
+    folder = tempfile.mkdtemp(prefix="salesmart-multi-")
+    parts = {
+        "part-b": [(1, "second file"), (2, "second file")],
+        "part-a": [(2, "first file"), (3, "first file")],
+        "part-c": [(1, "third file"), (3, "third file"), (4, "third file")],
+    }
+    for name, rows in parts.items():
+        spark.createDataFrame(rows, schemas.STANDS).coalesce(1).write.parquet(os.path.join(folder, name))
+    stands = read_table(spark, os.path.join(folder, "part-*"), schemas.STANDS)
+    first = {r.vendor_id: r.vendor_name for r in first_per_key(stands, ["vendor_id"], ["vendor_name"]).collect()}
+    assert first == {1: "second file", 2: "first file", 3: "first file", 4: "third file"}

@@ -60,7 +60,7 @@ def test_recent_sales_is_a_top_k(spark, sf0001):
 
 def test_first_row_per_key_combines_before_the_shuffle(spark, sf0001):
     text = plan(R.kpis(memory_star(spark, sf0001)))
-    assert "partial_min(struct(_a" in text
+    assert "partial_min_by(" in text and "HashAggregate" in text
     assert "hashpartitioning(transaction_id" in text
 
 
