@@ -243,6 +243,20 @@ def setup_database(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.createDataFrame(list(counts.items()), "table_name string, row_count bigint")
 
 
+def create_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Create the operational and star tables in an empty store, twice; names and sizes afterwards.
+
+    Creation never touches a table that exists; ``source_dir`` is not read.
+    """
+    from salesmart.plans.warehouse import OPERATIONAL
+
+    wh = _warehouse(spark, "store")
+    wh.create(OPERATIONAL + STAR)
+    wh.create(OPERATIONAL + STAR)
+    rows = [(name, wh.count(name)) for name in OPERATIONAL + STAR]
+    return spark.createDataFrame(rows, "table_name string, row_count bigint")
+
+
 def seed_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
     """Seed the catalogs twice; the stored catalogs afterwards."""
     wh = _warehouse(spark, "store")
@@ -391,6 +405,13 @@ def run_sql(spark: SparkSession, source_dir: str, sql: str = DEFAULT_SQL, params
     return run_star_sql(spark, memory_star(spark, source_dir), sql, params)
 
 
+def labelled_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The recent-sales table of the page with its display column names."""
+    from salesmart.operators.reports import labelled_report as labelled
+
+    return labelled(memory_star(spark, source_dir))["recent_sales"]
+
+
 def dashboard_page(spark: SparkSession, source_dir: str) -> DataFrame:
     """One unfiltered sales page, summarised as panel name and number of rows."""
     from salesmart.plans.dashboard import build_page, page_summary

@@ -112,6 +112,13 @@ FROM sales s JOIN dim_vendor v USING (vendor_id) JOIN dim_product p USING (produ
 ORDER BY s.transaction_id DESC LIMIT 20
 """
 
+LABELLED_RECENT_SALES_SQL = STAR_CTES + """
+SELECT s.transaction_id AS "Receipt #", s.timestamp AS "When", v.vendor_name AS "Vendor", p.product_name AS "Item",
+       s.quantity AS "Qty", CAST(s.amount AS DOUBLE) AS "Line total ($)"
+FROM sales s JOIN dim_vendor v USING (vendor_id) JOIN dim_product p USING (product_id)
+ORDER BY s.transaction_id DESC LIMIT 20
+"""
+
 REVENUE_BY_DAY_SQL = STAR_CTES + """
 SELECT strftime(CAST(timestamp AS DATE), '%Y-%m-%d') AS period, CAST(SUM(amount) AS DOUBLE) AS revenue
 FROM sales GROUP BY 1 ORDER BY 1
@@ -299,6 +306,11 @@ UNION ALL SELECT 'dim_time', 0
 UNION ALL SELECT 'fact_sales', 0
 """
 
+CREATE_TABLES_SQL = """
+SELECT table_name, 0 AS row_count FROM (VALUES ('vendors'), ('products'), ('transactions'), ('dim_vendor'),
+    ('dim_product'), ('dim_time'), ('fact_sales')) AS t(table_name)
+"""
+
 SEED_CATALOG_SQL = STAR_CTES + """
 SELECT 'vendor' AS kind, vendor_id AS id, vendor_name AS name, CAST(NULL AS DECIMAL(18,2)) AS price FROM dim_vendor
 UNION ALL SELECT 'product', product_id, product_name, price FROM dim_product

@@ -58,6 +58,8 @@ CASES = {
     "cursor_history": (jobs.cursor_history, SQL.CURSOR_HISTORY_SQL),
     "setup_database": (jobs.setup_database, SQL.SETUP_DATABASE_SQL),
     "seed_catalog": (jobs.seed_catalog, SQL.SEED_CATALOG_SQL),
+    "create_tables": (jobs.create_tables, SQL.CREATE_TABLES_SQL),
+    "labelled_report": (jobs.labelled_report, SQL.LABELLED_RECENT_SALES_SQL),
     "price_sale_lines": (jobs.price_sale_lines, SQL.PRICE_SALE_LINES_SQL),
     "sale_generator": (jobs.sale_generator, SQL.SALE_GENERATOR_SQL),
     "append_transactions": (jobs.append_transactions, SQL.APPEND_TRANSACTIONS_SQL),
