@@ -176,3 +176,31 @@ def test_file_order_across_files(spark):
     stands = read_table(spark, os.path.join(folder, "part-*"), schemas.STANDS)
     first = {r.vendor_id: r.vendor_name for r in first_per_key(stands, ["vendor_id"], ["vendor_name"]).collect()}
     assert first == {1: "second file", 2: "first file", 3: "first file", 4: "third file"}
+
+
+def test_max_key_sees_keys_left_above_the_row_count(spark):
+    from salesmart import schemas
+
+    wh = Warehouse(spark, new_root(spark, "keys"))
+    wh.create(["fact_sales"])
+    rows = [(k, k, 1, 1, 1, 1, None, dt.datetime(2025, 8, 30), dt.date(2025, 8, 30)) for k in (1, 2, 3, 7, 9)]
+    wh.append("fact_sales", spark.createDataFrame(rows, schemas.FACT_SALES_STORED))
+    assert wh.max_key("fact_sales", "sale_id") == 9
+    empty = Warehouse(spark, new_root(spark, "keys"))
+    empty.create(["fact_sales"])
+    assert empty.max_key("fact_sales", "sale_id") == 0
+
+
+def test_hot_key_holding_a_third_of_all_rows(spark):
+    from salesmart.operators.dedupe import first_per_key
+
+    n = 30_000
+    rows = spark.range(n).select(
+        F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id") + 10).alias("transaction_id"),
+        F.col("id").cast("string").alias("timestamp"),
+        F.col("id").alias("_arrival"),
+    ).repartition(8)
+    first = first_per_key(rows, ["transaction_id"], ["timestamp"], copies="copies", differing="differing")
+    hot = first.where("transaction_id = 1").first()
+    assert (hot.timestamp, hot.copies, hot.differing) == ("0", n // 3, True)
+    assert first.count() == 1 + (n - n // 3)
