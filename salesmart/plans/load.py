@@ -74,7 +74,7 @@ def load_dim_product(wh: Warehouse, menu: DataFrame) -> int:
 def load_dim_time(wh: Warehouse, parsed: DataFrame) -> int:
     """Append unseen parsed instants with ``time_id``s above the stored maximum, in time order."""
     instants = materialize(sale_instants(parsed), "instants")
-    lo, hi = instants.agg(F.min("timestamp"), F.max("timestamp")).first()
+    bound, lo, hi = instants.agg(F.count(F.lit(1)), F.min("timestamp"), F.max("timestamp")).first()
     if lo is None:
         return 0
     stored = wh.read("dim_time").where(
@@ -82,7 +82,9 @@ def load_dim_time(wh: Warehouse, parsed: DataFrame) -> int:
         & F.col("timestamp").between(_ntz(lo), _ntz(hi))
     )
     new = instants.join(stored.select("timestamp"), "timestamp", "left_anti")
-    numbered, n = number_instants_counted(new, wh.max_key("dim_time", "time_id"))
+    if new.isEmpty():
+        return 0
+    numbered, n = number_instants_counted(new, wh.max_key("dim_time", "time_id"), max_rows=bound)
     if n:
         wh.append("dim_time", numbered.withColumn("sale_date", F.to_date("timestamp")))
     return n
@@ -122,7 +124,7 @@ def load_fact_sales(wh: Warehouse, parsed: DataFrame) -> tuple[int, int]:
     keyed = clean_sales(fresh).join(times, "instant").select(
         "transaction_id", "vendor_id", "product_id", "time_id", "quantity", "amount", F.col("instant").alias("timestamp")
     )
-    numbered = number_sales(keyed, wh.max_key("fact_sales", "sale_id")).withColumn(
+    numbered = number_sales(keyed, wh.max_key("fact_sales", "sale_id"), max_rows=int(clean_n)).withColumn(
         "sale_date", F.to_date("timestamp")
     )
     wh.append("fact_sales", numbered)
