@@ -340,3 +340,37 @@ def labelled_report(star, flt: SliceFilter = NO_FILTER) -> dict[str, DataFrame]:
             vendor_product_revenue(star, flt).drop("vendor_id", "product_id"), VENDOR_PRODUCT_LABELS
         ),
     }
+
+
+def vendor_hourly_revenue(star, flt: SliceFilter = NO_FILTER) -> DataFrame:
+    """Sales and revenue per known vendor and hour of day, for staffing each stand."""
+    per_hour = (
+        slice_sales(star, flt)
+        .where(F.col("vendor_id").isNotNull())
+        .groupBy("vendor_id", F.hour("timestamp").cast("int").alias("hour"))
+        .agg(F.count(F.lit(1)).alias("sales"), _revenue())
+    )
+    return per_hour.join(star.dim_vendor.select("vendor_id", "vendor_name"), "vendor_id").select(
+        "vendor_id", "vendor_name", "hour", "sales", "revenue"
+    )
+
+
+def peak_hours(star, flt: SliceFilter = NO_FILTER) -> DataFrame:
+    """Per calendar day, the hour with the highest revenue (ties: the earlier hour), ascending by day.
+
+    The ranking runs over per-day, per-hour totals (at most 24 rows a day), never over sales.
+    """
+    from pyspark.sql import Window
+
+    hourly = (
+        slice_sales(star, flt)
+        .groupBy(F.to_date("timestamp").alias("day"), F.hour("timestamp").cast("int").alias("hour"))
+        .agg(F.count(F.lit(1)).alias("sales"), _revenue())
+    )
+    best = Window.partitionBy("day").orderBy(F.col("revenue").desc_nulls_last(), "hour")
+    return (
+        hourly.withColumn("_rank", F.row_number().over(best))
+        .where(F.col("_rank") == 1)
+        .select("day", "hour", "sales", "revenue")
+        .orderBy("day")
+    )

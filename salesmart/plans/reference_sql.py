@@ -164,6 +164,21 @@ SELECT v.vendor_id, v.vendor_name, CAST(SUM(s.amount) AS DOUBLE) AS revenue, COU
 FROM sales s JOIN dim_vendor v USING (vendor_id) GROUP BY 1, 2
 """
 
+VENDOR_HOURLY_REVENUE_SQL = STAR_CTES + """
+SELECT v.vendor_id, v.vendor_name, CAST(hour(s.timestamp) AS INT) AS hour, COUNT(*) AS sales,
+       CAST(SUM(s.amount) AS DOUBLE) AS revenue
+FROM sales s JOIN dim_vendor v USING (vendor_id) GROUP BY 1, 2, 3
+"""
+
+PEAK_HOURS_SQL = STAR_CTES + """
+SELECT day, hour, sales, revenue FROM (
+    SELECT CAST(timestamp AS DATE) AS day, CAST(hour(timestamp) AS INT) AS hour, COUNT(*) AS sales,
+           CAST(SUM(amount) AS DOUBLE) AS revenue
+    FROM sales GROUP BY 1, 2
+) QUALIFY row_number() OVER (PARTITION BY day ORDER BY revenue DESC NULLS LAST, hour) = 1
+ORDER BY day
+"""
+
 SEASON_TOTALS_SQL = STAR_CTES + """
 SELECT CAST(year(timestamp) AS INT) AS year, CAST(COALESCE(SUM(amount), 0) AS DOUBLE) AS total_revenue,
        COUNT(*) AS total_transactions,

@@ -93,6 +93,8 @@ vendor_scorecard = _filtered(R.vendor_scorecard)
 season_totals = _filtered(R.season_totals)
 approx_active_vendors = _filtered(R.approx_active_vendors)
 ticket_percentiles = _filtered(R.ticket_percentiles)
+vendor_hourly_revenue = _filtered(R.vendor_hourly_revenue)
+peak_hours = _filtered(R.peak_hours)
 
 
 def top_vendors_for_products(

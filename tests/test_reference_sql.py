@@ -33,6 +33,8 @@ CASES = {
     "vendor_daily_revenue": (reports.vendor_daily_revenue, SQL.VENDOR_DAILY_REVENUE_SQL),
     "vendor_scorecard": (reports.vendor_scorecard, SQL.VENDOR_SCORECARD_SQL),
     "season_totals": (reports.season_totals, SQL.SEASON_TOTALS_SQL),
+    "vendor_hourly_revenue": (reports.vendor_hourly_revenue, SQL.VENDOR_HOURLY_REVENUE_SQL),
+    "peak_hours": (reports.peak_hours, SQL.PEAK_HOURS_SQL),
     "top_vendors_for_products": (reports.top_vendors_for_products, SQL.TOP_VENDORS_SQL),
     "load_dim_vendor": (jobs.load_dim_vendor, SQL.LOAD_DIM_VENDOR_SQL),
     "load_dim_product": (jobs.load_dim_product, SQL.LOAD_DIM_PRODUCT_SQL),
