@@ -211,3 +211,34 @@ def test_bounded_and_distributed_numbering_agree(spark):
     small = sorted((r.k, r.key) for r in assign_surrogate_keys(ids, ["k"], "key", 7, max_rows=3000).collect())
     large = sorted((r.k, r.key) for r in assign_surrogate_keys(ids, ["k"], "key", 7, num_partitions=5).collect())
     assert small == large and small[0] == (1, 8) and small[-1][1] == 3007
+
+
+def test_sql_parameters_are_bound_as_values(spark):
+    from salesmart.plans.sql import run_star_sql
+
+    f = export_folder(
+        spark,
+        stands=[(1, "O'Brien's Grill"), (2, "Other")],
+        menu=[(1, "X", 1.0)],
+        transactions=[(1, "2025-08-30T10:00:00", 1, 1, 1, 2.0), (2, "2025-08-30T10:00:00", 2, 1, 1, 3.0)],
+    )
+    star = MemoryStar(read_raw(spark, f).stands(), read_raw(spark, f).menu(), read_raw(spark, f).transactions())
+    sql = (
+        "SELECT v.vendor_name, SUM(f.amount) AS revenue FROM fact_sales f "
+        "JOIN dim_vendor v ON f.vendor_id = v.vendor_id WHERE v.vendor_name = ? GROUP BY v.vendor_name"
+    )
+    rows = run_star_sql(spark, star, sql, ["O'Brien's Grill"]).collect()
+    assert [(r.vendor_name, float(r.revenue)) for r in rows] == [("O'Brien's Grill", 2.0)]
+
+
+def test_extract_without_state_then_nothing_new(spark):
+    from salesmart.plans.extract import run_extract, stored_cursor
+
+    f = export_folder(spark, transactions=[(i, "2025-08-30T10:00:00", 1, 1, 1, 1.0) for i in (3, 1, 2)])
+    wh = Warehouse(spark, new_root(spark, "extract"))
+    tx = read_raw(spark, f).transactions(arrival=False)
+    first = run_extract(wh, tx)
+    assert (first.cursor_before, first.rows_extracted, first.cursor_after) == (0, 3, 3)
+    again = run_extract(wh, tx)
+    assert (again.cursor_before, again.rows_extracted, again.cursor_after, again.batch_path) == (3, 0, 3, None)
+    assert stored_cursor(wh) == 3 and wh.count("extract_state") == 1
