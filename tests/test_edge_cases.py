@@ -242,3 +242,11 @@ def test_extract_without_state_then_nothing_new(spark):
     again = run_extract(wh, tx)
     assert (again.cursor_before, again.rows_extracted, again.cursor_after, again.batch_path) == (3, 0, 3, None)
     assert stored_cursor(wh) == 3 and wh.count("extract_state") == 1
+
+
+def test_long_id_lists_filter_like_short_ones(spark):
+    f = folder(spark)
+    short = {r.transaction_id for r in reports.filter_vendor_product(spark, f, vendor_ids=(1, 9)).collect()}
+    long_ids = (1, 9) + tuple(range(1000, 3000))
+    long = {r.transaction_id for r in reports.filter_vendor_product(spark, f, vendor_ids=long_ids).collect()}
+    assert short == long == {1, 5, 7}
