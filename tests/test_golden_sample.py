@@ -45,3 +45,11 @@ def test_star_counts_and_rerun(spark, golden):
     assert counts == {"dim_vendor": (5, 0), "dim_product": (5, 0), "dim_time": (30, 0), "fact_sales": (30, 0)}
     bounds = reports.date_bounds(spark, golden).first()
     assert str(bounds.dmin) == str(bounds.dmax) == "2026-05-11"
+
+
+def test_breakdowns_sum_to_total_without_orphans(spark, golden):
+    total = reports.kpi_total_revenue(spark, golden).first()[0]
+    for report in (reports.revenue_by_day, reports.top_vendors, reports.top_products, reports.vendor_product_revenue,
+                   reports.revenue_by_hour, reports.season_totals):
+        column = "total_revenue" if report is reports.season_totals else "revenue"
+        assert round(sum(r[column] for r in report(spark, golden).collect()), 2) == total, report.__name__
