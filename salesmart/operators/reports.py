@@ -314,12 +314,13 @@ def ticket_percentiles(star, flt: SliceFilter = NO_FILTER, accuracy: int = 10000
     """
     amounts = (
         slice_sales(star, flt)
-        .where(F.col("amount").isNotNull())
-        .join(star.dim_vendor.select("vendor_id"), "vendor_id", "left_semi")
+        .where(F.col("amount").isNotNull() & F.col("vendor_id").isNotNull())
         .select("vendor_id", cents_to_double("amount").alias("amount"))
     )
     q = F.percentile_approx("amount", [0.5, 0.9], accuracy)
-    return amounts.groupBy("vendor_id").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
+    # Sketch per vendor first, then keep vendors of the dimension: the join sees one row per vendor.
+    per_vendor = amounts.groupBy("vendor_id").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
+    return per_vendor.join(star.dim_vendor.select("vendor_id"), "vendor_id", "left_semi").select(
         "vendor_id", "n", F.col("_q")[0].alias("median_ticket"), F.col("_q")[1].alias("p90_ticket")
     )
 
