@@ -89,10 +89,26 @@ def test_csv_batch_round_trip_keeps_text_and_microseconds(spark):
     back = sorted(tuple(r) for r in read_csv_batches(spark, path).collect())
     want = sorted((a, None if b == "" else b, c, d, e, f) for a, b, c, d, e, f in rows)
     assert back == want
-    with open([os.path.join(path, p) for p in os.listdir(path) if p.endswith(".csv")][0]) as fh:
+    files = [os.path.join(d, f) for d, _, names in os.walk(path) for f in names if f.endswith(".csv")]
+    with open(files[0]) as fh:
         assert fh.readline().strip() == "transaction_id,timestamp,vendor_id,product_id,quantity,amount"
 
 
+def test_retried_batch_is_read_once_and_partial_attempts_are_ignored(spark):
+    rows = [(1, "2025-08-30T10:00:00", 1, 1, 1, 1.0), (2, "2025-08-30T10:00:01", 1, 1, 1, 2.0)]
+    df = spark.createDataFrame(rows, "transaction_id bigint, timestamp string, vendor_id bigint, product_id bigint, quantity int, amount double")
+    root = tempfile.mkdtemp(prefix="salesmart-stage-")
+    write_csv_batch(df, os.path.join(root, "batch_from=0"))
+    write_csv_batch(df, os.path.join(root, "batch_from=0"))
+    write_csv_batch(df.where("transaction_id = 2"), os.path.join(root, "batch_from=1"))
+    unfinished = os.path.join(root, "batch_from=1", "attempt=999999999999999-zzzzzzzz")
+    os.makedirs(unfinished)
+    with open(os.path.join(unfinished, "part-0.csv"), "w") as fh:
+        fh.write("transaction_id,timestamp,vendor_id,product_id,quantity,amount\n9,x,1,1,1,1.0\n")
+    ids = sorted(r.transaction_id for r in read_csv_batches(spark, root).collect())
+    assert ids == [1, 2, 2]
+
+
 def test_staged_folder_lines_reader(spark):
     root = tempfile.mkdtemp(prefix="salesmart-lines-")
     os.makedirs(os.path.join(root, "part-000"))
