@@ -154,13 +154,21 @@ def sales_snapshot(star, flt: SliceFilter = NO_FILTER) -> DataFrame:
 
 
 def recent_sales(star, flt: SliceFilter = NO_FILTER, limit: int = 20) -> DataFrame:
-    """The most recently loaded sales of the slice with known vendor and product, newest first."""
-    joined = (
+    """The most recently loaded sales of the slice with known vendor and product, newest first.
+
+    Known ids are kept with key-only semi-joins, the top ``limit`` is taken,
+    and names are joined to those rows alone.
+    """
+    known = (
         slice_sales(star, flt)
-        .join(star.dim_vendor.select("vendor_id", "vendor_name"), "vendor_id")
-        .join(star.dim_product.select("product_id", "product_name"), "product_id")
+        .join(star.dim_vendor.select("vendor_id"), "vendor_id", "left_semi")
+        .join(star.dim_product.select("product_id"), "product_id", "left_semi")
+    )
+    newest = known.orderBy(F.col("sale_order").desc()).limit(limit)
+    named = newest.join(star.dim_vendor.select("vendor_id", "vendor_name"), "vendor_id").join(
+        star.dim_product.select("product_id", "product_name"), "product_id"
     )
-    return joined.orderBy(F.col("sale_order").desc()).limit(limit).select(
+    return named.orderBy(F.col("sale_order").desc()).select(
         "transaction_id",
         "timestamp",
         "vendor_name",
