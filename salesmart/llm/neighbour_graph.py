@@ -137,10 +137,12 @@ def build_graph(vectors: DataFrame) -> DataFrame:
     """
     packed = vectors.mapInPandas(_pack, "id bigint, code binary, scale double, along array<double>")
     packed = materialize(packed, "packed-vectors")
+    # Few rows stay together, so that every stretch has neighbours to offer.
+    parts = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(1, min(parts, packed.count() // (4 * STRETCH)))
     first = None
     for way in range(DIRECTIONS):
         line = packed.select("id", "code", "scale", F.col("along")[way].alias("along"))
-        parts = int(line.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         line = line.repartitionByRange(parts, "along", "id").sortWithinPartitions("along", "id")
         found = line.mapInPandas(_nearest_in_stretch, _LINK)
         first = found if first is None else first.union(found)

@@ -6,8 +6,10 @@ there (following its output links), and each relaxes the best score of that
 position.  A character that no piece covers falls back to its UTF-8 bytes.
 
 White space becomes part of the pieces, as the model's vocabulary asks for, so
-decoding gives back the exact text.  No piece reaches over the start of a word,
-which lets a text be cut there and the pieces of frequent words be remembered.
+decoding gives back the exact text (except that the sign U+2581, which stands
+for a space in all such models, comes back as one).  No piece reaches over the
+start of a word, which lets a text be cut there and the pieces of frequent
+words be remembered.
 """
 
 from __future__ import annotations
@@ -29,7 +31,6 @@ SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
 #: Words whose pieces a worker remembers at a time.
 REMEMBERED_WORDS = 300_000
-#: Pieces handled at a time while decoding.
 _ADDED = ("piece_ids", "n_pieces")
 
 

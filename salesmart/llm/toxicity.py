@@ -187,7 +187,8 @@ def _feature_counts(tables: tuple[np.ndarray, np.ndarray], wanted: set[str] | No
             for text in batch["text"]:
                 found = {f for word in split_words(text) for f in word_features(clean_word(word, restorer))}
                 totals.update(found if wanted is None else found & wanted)
-        yield pd.DataFrame({"feature": list(totals), "n": list(totals.values())})
+        if totals:
+            yield pd.DataFrame({"feature": list(totals), "n": list(totals.values())})
 
     return count
 
