@@ -17,11 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-# Id lists up to this length become an IN predicate pushed into the scan;
-# longer lists are joined (left semi) as a small DataFrame instead.
-MAX_INLINE_IDS = 1000
-
-
 def _as_date(value: dt.date | str | None) -> dt.date | None:
     if value is None or isinstance(value, dt.date):
         return value
@@ -58,9 +53,9 @@ class SliceFilter:
             tests.append(ts < F.lit(f"{after.isoformat()} 00:00:00").cast("timestamp_ntz"))
             if "sale_date" in columns:
                 tests.append(F.col("sale_date") <= F.lit(end))
-        if self.vendor_ids and len(self.vendor_ids) <= MAX_INLINE_IDS:
+        if self.vendor_ids:
             tests.append(F.col("vendor_id").isin(list(self.vendor_ids)))
-        if self.product_ids and len(self.product_ids) <= MAX_INLINE_IDS:
+        if self.product_ids:
             tests.append(F.col("product_id").isin(list(self.product_ids)))
         if not tests:
             return None
@@ -72,12 +67,7 @@ class SliceFilter:
     def apply(self, sales: DataFrame) -> DataFrame:
         """Keep the sales of the slice."""
         p = self.predicate(sales.columns)
-        out = sales if p is None else sales.where(p)
-        for column, ids in (("vendor_id", self.vendor_ids), ("product_id", self.product_ids)):
-            if len(ids) > MAX_INLINE_IDS:
-                chosen = sales.sparkSession.createDataFrame([(int(i),) for i in set(ids)], f"{column} bigint")
-                out = out.join(chosen, column, "left_semi")
-        return out
+        return sales if p is None else sales.where(p)
 
 
 def ids_by_name(dim: DataFrame, id_col: str, name_col: str, names: Iterable[str]) -> DataFrame:

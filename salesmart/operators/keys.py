@@ -8,10 +8,8 @@ executor cannot re-sample different bounds half way.  The per-partition
 row counts (one row per partition) are turned into offsets by a running sum and
 broadcast back; the key is ``start + offset + position + 1``.
 
-When the caller can bound the number of rows below ``SMALL_INPUT_ROWS``, a
-single ordered window numbers them in one task instead: cheaper than sampling
-and shuffling, and safe because the bound caps that task's work.  The window
-is deterministic (distinct order columns), so no intermediate table is needed.
+The number of partitions follows the data: adaptive execution merges small ranges,
+so a few rows are numbered in one.
 
 Input rows must be distinct on the order columns.
 """
@@ -28,8 +26,6 @@ from salesmart.sources.scratch import materialize
 # monotonically_increasing_id() keeps the partition index above bit 33.
 _PARTITION_SHIFT = 33
 _POSITION_MASK = (1 << _PARTITION_SHIFT) - 1
-# Largest row count numbered in a single task.
-SMALL_INPUT_ROWS = 2_000_000
 
 
 def require_checkpoint_dir(df: DataFrame) -> None:
@@ -49,13 +45,9 @@ def assign_surrogate_keys(
     key: str,
     start_after: int = 0,
     num_partitions: int | None = None,
-    max_rows: int | None = None,
 ) -> DataFrame:
-    """Add ``key`` = ``start_after`` + 1 + rank of the row in ``order_by`` order.
-
-    ``max_rows`` is an optional proven upper bound on the number of rows.
-    """
-    return numbered_with_count(df, order_by, key, start_after, num_partitions, max_rows)[0]
+    """Add ``key`` = ``start_after`` + 1 + rank of the row in ``order_by`` order."""
+    return numbered_with_count(df, order_by, key, start_after, num_partitions)[0]
 
 
 def numbered_with_count(
@@ -64,18 +56,12 @@ def numbered_with_count(
     key: str,
     start_after: int = 0,
     num_partitions: int | None = None,
-    max_rows: int | None = None,
 ) -> tuple[DataFrame, int]:
     """``assign_surrogate_keys`` plus the number of rows numbered."""
-    if max_rows is not None and max_rows <= SMALL_INPUT_ROWS:
-        ranked = df.withColumn(key, F.lit(int(start_after)) + F.row_number().over(Window.orderBy(*order_by)))
-        return ranked, (ranked.count() if max_rows else 0)
     require_checkpoint_dir(df)
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranges = df.repartitionByRange(num_partitions, *order_by) if num_partitions else df.repartitionByRange(*order_by)
     placed = (
-        df.repartitionByRange(n, *order_by)
-        .sortWithinPartitions(*order_by)
+        ranges.sortWithinPartitions(*order_by)
         .withColumn("_pos", F.monotonically_increasing_id())
     )
     placed = materialize(placed, "keys")

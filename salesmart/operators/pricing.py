@@ -8,15 +8,13 @@ unknown or unpriced are left out; unknown vendors are kept.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators.keys import assign_surrogate_keys
 from salesmart.operators.star import catalog_products
 from salesmart.schemas import MONEY
 
-# Sale time text written for new sales: ISO-8601, always six fraction digits.
-SALE_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
 def distinct_lines(pos_lines: DataFrame) -> DataFrame:
@@ -42,13 +40,20 @@ def price_lines(pos_lines: DataFrame, menu: DataFrame) -> DataFrame:
     )
 
 
+def sale_time_text(moment: str) -> Column:
+    """``YYYY-MM-DDTHH:MM:SS.ffffff`` of a zone-free time, whatever the session's time zone."""
+    text = F.col(moment).cast("timestamp_ntz").cast("string")
+    fraction = F.rpad(F.substring(text, 21, 6), 6, "0")
+    return F.concat(F.substring(text, 1, 10), F.lit("T"), F.substring(text, 12, 8), F.lit("."), fraction)
+
+
 def as_new_sales(priced: DataFrame, start_after: int) -> DataFrame:
     """Number priced lines as sales above ``start_after`` in (rung_at, line_id) order."""
     numbered = assign_surrogate_keys(priced, ["rung_at", "line_id"], "transaction_id", start_after)
     return numbered.select(
         "transaction_id",
         "line_id",
-        F.date_format("rung_at", SALE_TIME_FORMAT).alias("timestamp"),
+        sale_time_text("rung_at").alias("timestamp"),
         "vendor_id",
         "product_id",
         "quantity",

@@ -93,16 +93,16 @@ def number_instants(instants: DataFrame, start_after: int = 0) -> DataFrame:
 
 
 def number_instants_counted(
-    instants: DataFrame, start_after: int = 0, max_rows: int | None = None
+    instants: DataFrame, start_after: int = 0
 ) -> tuple[DataFrame, int]:
-    """``number_instants`` plus the number of instants numbered (``max_rows``: a bound on it, if known)."""
-    keyed, n = numbered_with_count(instants, ["timestamp"], "time_id", start_after, max_rows=max_rows)
+    """``number_instants`` plus the number of instants numbered."""
+    keyed, n = numbered_with_count(instants, ["timestamp"], "time_id", start_after)
     return with_time_parts(keyed), n
 
 
-def number_sales(sales: DataFrame, start_after: int = 0, max_rows: int | None = None) -> DataFrame:
+def number_sales(sales: DataFrame, start_after: int = 0) -> DataFrame:
     """Give distinct sales consecutive ``sale_id``s in ``transaction_id`` order."""
-    return assign_surrogate_keys(sales, ["transaction_id"], "sale_id", start_after, max_rows=max_rows)
+    return assign_surrogate_keys(sales, ["transaction_id"], "sale_id", start_after)
 
 
 class MemoryStar:

@@ -3,8 +3,8 @@
 ``load_star`` runs the four table loads in order: vendors, products, times,
 sales.  Each one selects the rows whose key is not stored yet (a left-anti
 join), numbers them above the stored maximum key and appends them.  A rerun
-finds nothing new and adds nothing; a crash between tables is healed by the
-rerun.  Lookups into the (fact-sized) stored ``dim_time`` and ``fact_sales``
+finds nothing new and adds nothing.  Numbered rows are stored before they are
+appended, so a rerun after a crash first completes the last append with the same keys.  Lookups into the (fact-sized) stored ``dim_time`` and ``fact_sales``
 are bounded by the key range of the incoming batch, so Parquet statistics and
 date partitions skip everything the batch cannot touch.
 """
@@ -42,9 +42,6 @@ class LoadResult:
     fact_sales: int
     rejected: int
 
-    def as_rows(self) -> list[tuple[str, int]]:
-        return [(t, getattr(self, t)) for t in STAR]
-
 
 def _ntz(value) -> Column:
     """A ``TIMESTAMP_NTZ`` literal of a naive datetime, independent of any time zone."""
@@ -72,32 +69,32 @@ def load_dim_product(wh: Warehouse, menu: DataFrame) -> int:
 
 def load_dim_time(wh: Warehouse, parsed: DataFrame) -> int:
     """Append unseen parsed instants with ``time_id``s above the stored maximum, in time order."""
-    instants = materialize(sale_instants(parsed), "instants")
-    bound, lo, hi = instants.agg(F.count(F.lit(1)), F.min("timestamp"), F.max("timestamp")).first()
+    wh.finish_append("dim_time", "time_id")
+    lo, hi = parsed.agg(F.min("instant"), F.max("instant")).first()
     if lo is None:
         return 0
     stored = wh.read("dim_time").where(
         F.col("sale_date").between(F.lit(lo.date()), F.lit(hi.date()))
         & F.col("timestamp").between(_ntz(lo), _ntz(hi))
     )
-    new = instants.join(stored.select("timestamp"), "timestamp", "left_anti")
+    new = materialize(sale_instants(parsed).join(stored.select("timestamp"), "timestamp", "left_anti"), "new-instants")
     if new.isEmpty():
         return 0
-    numbered, n = number_instants_counted(new, wh.max_key("dim_time", "time_id"), max_rows=bound)
-    if n:
-        wh.append("dim_time", numbered.withColumn("sale_date", F.to_date("timestamp")))
+    start = wh.max_key("dim_time", "time_id")
+    numbered, n = number_instants_counted(new, start)
+    wh.append_numbered("dim_time", numbered.withColumn("sale_date", F.to_date("timestamp")), start)
     return n
 
 
 def load_fact_sales(wh: Warehouse, parsed: DataFrame) -> tuple[int, int]:
     """Append clean sales not loaded yet; record newly rejected ones.  Returns (loaded, rejected).
 
-    Per transaction id only its first row in arrival order counts, and an id
-    already loaded or already rejected is never looked at again.  ``dim_time``
-    must already hold every parseable instant of ``parsed``.
+    Ids already loaded or rejected are left out before anything else happens,
+    so a load costs what is new.  Of the others only the first row in arrival
+    order counts.  ``dim_time`` must already hold every parseable instant of ``parsed``.
     """
-    first = materialize(first_sales(parsed), "first-sales")
-    lo, hi = first.agg(F.min("transaction_id"), F.max("transaction_id")).first()
+    wh.finish_append("fact_sales", "sale_id")
+    lo, hi = parsed.agg(F.min("transaction_id"), F.max("transaction_id")).first()
     if lo is None:
         return 0, 0
     in_range = F.col("transaction_id").between(lo, hi)
@@ -105,7 +102,7 @@ def load_fact_sales(wh: Warehouse, parsed: DataFrame) -> tuple[int, int]:
         wh.read("fact_sales").where(in_range).select("transaction_id")
         .unionByName(wh.read("rejected_sales").where(in_range).select("transaction_id"))
     )
-    fresh = materialize(first.join(seen, "transaction_id", "left_anti"), "fresh-sales")
+    fresh = materialize(first_sales(parsed.join(seen, "transaction_id", "left_anti")), "fresh-sales")
     clean_n, rejected_n, t_lo, t_hi = fresh.agg(
         F.count("instant"),
         F.count(F.when(F.col("instant").isNull(), F.lit(1))),
@@ -123,10 +120,9 @@ def load_fact_sales(wh: Warehouse, parsed: DataFrame) -> tuple[int, int]:
     keyed = clean_sales(fresh).join(times, "instant").select(
         "transaction_id", "vendor_id", "product_id", "time_id", "quantity", "amount", F.col("instant").alias("timestamp")
     )
-    numbered = number_sales(keyed, wh.max_key("fact_sales", "sale_id"), max_rows=int(clean_n)).withColumn(
-        "sale_date", F.to_date("timestamp")
-    )
-    wh.append("fact_sales", numbered)
+    start = wh.max_key("fact_sales", "sale_id")
+    numbered = number_sales(keyed, start).withColumn("sale_date", F.to_date("timestamp"))
+    wh.append_numbered("fact_sales", numbered, start)
     return int(clean_n), int(rejected_n)
 
 

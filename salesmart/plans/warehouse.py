@@ -9,6 +9,7 @@ Layout under one root folder::
     rejected_sales/                          ids whose first row has no usable time
     extract_state/                           cursor history, one row per extract run
     staging/<batch>/                         staged CSV batches
+    pending/<table>/after=<key>/             numbered rows of each load, kept to complete an interrupted append
 
 Parquet has no multi-table transaction and no MERGE, so every load is an
 anti-join on the table key followed by an append, dimensions first and the
@@ -28,6 +29,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from salesmart import schemas
+from salesmart.sources.scratch import materialize
+from salesmart.sources.staging import new_attempt, read_committed_parquet
 
 TABLES: dict[str, StructType] = {
     "vendors": schemas.VENDORS,
@@ -107,6 +110,32 @@ class Warehouse:
             writer = out.write.mode("append").partitionBy(*PARTITIONS[name])
         writer.parquet(self.path(name))
 
+    def append_numbered(self, name: str, rows: DataFrame, start: int) -> None:
+        """Append rows whose keys follow ``start`` without a gap, in a way that a crash cannot renumber.
+
+        The rows are stored under ``pending`` first; ``finish_append`` completes
+        an append that was interrupted.
+        """
+        schema = TABLES[name]
+        folder = f"{self.path('pending')}/{name}/after={start:019d}"
+        rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).write.parquet(new_attempt(folder))
+        self.append(name, read_committed_parquet(self.spark, folder, schema))
+
+    def finish_append(self, name: str, key: str) -> None:
+        """Append what an interrupted ``append_numbered`` left out; only the newest one can be incomplete."""
+        if not self.exists(f"pending/{name}"):
+            return
+        top, fs = self._hadoop_path(f"pending/{name}")
+        newest = max((status.getPath() for status in fs.listStatus(top)), key=lambda p: p.getName(), default=None)
+        if newest is None:
+            return
+        start = int(newest.getName().split("=", 1)[1])
+        pending = read_committed_parquet(self.spark, newest.toString(), TABLES[name])
+        n = pending.count()
+        stored = self.read(name).where(F.col(key).between(start + 1, start + n))
+        if stored.count() < n:
+            self.append(name, materialize(pending.join(stored.select(key), key, "left_anti"), "unfinished"))
+
     def max_key(self, name: str, key: str, unique: bool = True) -> int:
         """The largest stored key (0 for an empty table).
 
@@ -172,7 +201,3 @@ class StoredStar:
             "sale_date",
         )
 
-
-def open_warehouse(spark: SparkSession, root: str) -> Warehouse:
-    """Open (without creating anything) the warehouse at ``root``."""
-    return Warehouse(spark, root)

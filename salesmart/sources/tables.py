@@ -20,48 +20,18 @@ from salesmart import schemas
 
 ARRIVAL = "_arrival"
 
-# Row positions get the low 40 bits of the arrival key, the file's rank the bits above.
-_ROW_BITS = 40
-# A file listing larger than this is not broadcast as a rank table.
-MAX_RANKED_FILES = 1_000_000
-_EMPTY_AUTHORITY = r"^([A-Za-z][A-Za-z0-9+.-]*):///"
-
-
-def _normal_path(path: Column) -> Column:
-    """File URL with an empty authority written as ``scheme:/path``, as Spark's ``_metadata`` writes it."""
-    return F.regexp_replace(path, _EMPTY_AUTHORITY, "$1:/")
-
 
 def attach_arrival(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Select ``columns`` of a Parquet-backed DataFrame plus ``_arrival``, its position in the source.
 
-    ``_arrival`` is a BIGINT: the rank of the row's file among the table's files
-    (in path order) times 2^40 plus the row's index inside the file.  A single
-    file needs no lookup; otherwise the driver's file listing becomes a small
-    rank table (one row per file) that is broadcast to the scan.  A row whose
-    file is missing from the listing stops the job rather than being dropped.
+    Rows are ordered by file path and then by their index inside the file.  A
+    table of one file needs only the index, a number that Spark can aggregate fastest.
     """
-    spark = df.sparkSession
     columns = list(columns or df.columns)
     row = F.col("_metadata.row_index")
-    files = df.inputFiles()
-    if len(files) <= 1:
-        return df.select(*columns, row.alias(ARRIVAL))
-    if len(files) > MAX_RANKED_FILES:
-        raise ValueError(f"{len(files)} files exceed the {MAX_RANKED_FILES} a rank table may hold")
-    import re
-
-    names = sorted(re.sub(_EMPTY_AUTHORITY, r"\1:/", f) for f in files)
-    ranks = spark.createDataFrame(list(enumerate(names)), "_file_rank bigint, _file string")
-    located = df.select(*columns, _normal_path(F.col("_metadata.file_path")).alias("_path"), row.alias("_row"))
-    joined = located.join(F.broadcast(ranks), F.col("_path") == F.col("_file"), "left")
-    rank = F.coalesce(F.col("_file_rank"), F.raise_error(F.lit("file missing from the table listing")).cast("bigint"))
-    return joined.select(*columns, (F.shiftleft(rank, _ROW_BITS) + F.col("_row")).alias(ARRIVAL))
-
-
-def arrival_column() -> Column:
-    """Position of a row inside its (single) source file."""
-    return F.col("_metadata.row_index")
+    if len(df.inputFiles()) > 1:
+        row = F.struct(F.col("_metadata.file_path").alias("file"), row.alias("row"))
+    return df.select(*columns, row.alias(ARRIVAL))
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType, arrival: bool = True) -> DataFrame:

@@ -206,9 +206,9 @@ def test_hot_key_holding_a_third_of_all_rows(spark):
     assert first.count() == 1 + (n - n // 3)
 
 
-def test_bounded_and_distributed_numbering_agree(spark):
+def test_numbering_does_not_depend_on_partitions(spark):
     ids = spark.range(0, 3000).select((F.col("id") * 5 + 1).alias("k")).orderBy(F.rand(3))
-    small = sorted((r.k, r.key) for r in assign_surrogate_keys(ids, ["k"], "key", 7, max_rows=3000).collect())
+    small = sorted((r.k, r.key) for r in assign_surrogate_keys(ids, ["k"], "key", 7).collect())
     large = sorted((r.k, r.key) for r in assign_surrogate_keys(ids, ["k"], "key", 7, num_partitions=5).collect())
     assert small == large and small[0] == (1, 8) and small[-1][1] == 3007
 

@@ -7,7 +7,7 @@ import pytest
 from salesmart.plans import jobs, reports
 from salesmart.plans import reference_sql as SQL
 
-from conftest import assert_same_rows, duck
+from comparing import assert_same_rows, duck
 
 CASES = {
     "filter_date_range": (reports.filter_date_range, SQL.SLICE_ROWS_SQL),
@@ -77,7 +77,7 @@ CASES = {
 def test_matches_reference_sql(spark, name, folder_name):
     import os
 
-    from conftest import data_dir
+    from comparing import data_dir
 
     folder = os.path.join(data_dir(), folder_name)
     job, sql = CASES[name]

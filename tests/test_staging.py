@@ -102,7 +102,8 @@ def test_retried_batch_is_read_once_and_partial_attempts_are_ignored(spark):
     write_csv_batch(df, os.path.join(root, "batch_from=0"))
     write_csv_batch(df.where("transaction_id = 2"), os.path.join(root, "batch_from=1"))
     unfinished = os.path.join(root, "batch_from=1", "attempt=999999999999999-zzzzzzzz")
-    os.makedirs(unfinished)
+    # A write that broke off leaves its task folder behind.
+    os.makedirs(os.path.join(unfinished, "_temporary"))
     with open(os.path.join(unfinished, "part-0.csv"), "w") as fh:
         fh.write("transaction_id,timestamp,vendor_id,product_id,quantity,amount\n9,x,1,1,1,1.0\n")
     ids = sorted(r.transaction_id for r in read_csv_batches(spark, root).collect())
