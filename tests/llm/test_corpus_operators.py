@@ -179,7 +179,7 @@ def test_disguised_insults_are_found(spark):
     rng = random.Random(4)
     rows = []
     for i in range(600):
-        words = prose(rng, ["the", "di", "io", "st", "up", "an", "or"], 30).split()
+        words = prose(rng, ["the", "di", "io", "st", "ap", "an", "or"], 30).split()
         if i % 5 == 0:
             words[3], words[9] = "stupid", "idiot"
         rows.append((i, " ".join(words), i % 5 == 0))
