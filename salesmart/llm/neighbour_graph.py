@@ -26,11 +26,11 @@ from pyspark.sql import functions as F
 
 from salesmart.sources.scratch import materialize
 
-NEIGHBOURS = 20
+NEIGHBOURS = 32
 #: Neighbours of a vector, and others that name it, that are introduced in a round.
-INTRODUCED = 20
+INTRODUCED = 24
 #: New neighbours that each guest may take from one host in a round.
-TAKEN = 12
+TAKEN = 16
 #: Rows of one stretch of a random direction.
 STRETCH = 384
 DIRECTIONS = 4
