@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions import cents, cursor_value, parse_sale_time
 from salesmart.operators.dedupe import first_per_key
+from salesmart.operators.known_ids import unknown_id_pairs
 from salesmart.operators.star import catalog_products, clean_sales, first_sales, parse_transactions
 
 RAW_SALE_COLUMNS = ["transaction_id", "timestamp", "vendor_id", "product_id", "quantity", "amount"]
@@ -76,21 +77,14 @@ def dedupe_catalog(stands: DataFrame, menu: DataFrame) -> DataFrame:
 def orphan_sales(transactions: DataFrame, stands: DataFrame, menu: DataFrame) -> DataFrame:
     """Clean sales whose vendor or product id is null or absent from the catalogs."""
     sales = clean_sales(first_sales(parse_transactions(transactions)))
-    vendors = stands.select("vendor_id").distinct().withColumn("_known_vendor", F.lit(True))
-    products = menu.select("product_id").distinct().withColumn("_known_product", F.lit(True))
-    flagged = (
-        sales.join(vendors, "vendor_id", "left")
-        .join(products, "product_id", "left")
-        .select(
-            "transaction_id",
-            "vendor_id",
-            "product_id",
-            "amount",
-            F.col("_known_vendor").isNull().alias("unknown_vendor"),
-            F.col("_known_product").isNull().alias("unknown_product"),
-        )
+    unknown = unknown_id_pairs(sales, stands.select("vendor_id").distinct(), menu.select("product_id").distinct())
+    pair = unknown.select(
+        F.col("vendor_id").alias("_vendor"), F.col("product_id").alias("_product"), "unknown_vendor", "unknown_product"
+    )
+    same = F.col("vendor_id").eqNullSafe(F.col("_vendor")) & F.col("product_id").eqNullSafe(F.col("_product"))
+    return sales.join(pair, same).select(
+        "transaction_id", "vendor_id", "product_id", "amount", "unknown_vendor", "unknown_product"
     )
-    return flagged.where(F.col("unknown_vendor") | F.col("unknown_product"))
 
 
 def amount_mismatches(transactions: DataFrame, menu: DataFrame) -> DataFrame:
@@ -120,20 +114,20 @@ def star_integrity(dim_vendor: DataFrame, dim_product: DataFrame, dim_time: Data
         counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
         return counts.agg(F.count(F.lit(1)).alias("violations")).select(F.lit(name).alias("check_name"), "violations")
 
-    def missing(key: str, dim: DataFrame, name: str, null_counts: bool) -> DataFrame:
-        absent = fact.select(key).join(dim.select(key), key, "left_anti")
-        if not null_counts:
-            absent = absent.where(F.col(key).isNotNull())
-        return absent.agg(F.count(F.lit(1)).alias("violations")).select(F.lit(name).alias("check_name"), "violations")
+    def missing(key: str, dim: DataFrame, name: str) -> DataFrame:
+        # Counted per id first: the join sees one row per id, however many sales a busy one has.
+        per_id = fact.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+        absent = per_id.join(dim.select(key), key, "left_anti").agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("violations"))
+        return absent.select(F.lit(name).alias("check_name"), "violations")
 
     parts = [
         repeated(fact, "sale_id", "dup_sale_id"),
         repeated(fact, "transaction_id", "dup_transaction_id"),
         repeated(dim_time, "time_id", "dup_time_id"),
         repeated(dim_time, "timestamp", "dup_timestamp"),
-        missing("time_id", dim_time, "unresolved_time", True),
-        missing("vendor_id", dim_vendor, "orphan_vendor", True),
-        missing("product_id", dim_product, "orphan_product", True),
+        missing("time_id", dim_time, "unresolved_time"),
+        missing("vendor_id", dim_vendor, "orphan_vendor"),
+        missing("product_id", dim_product, "orphan_product"),
     ]
     out = parts[0]
     for p in parts[1:]:

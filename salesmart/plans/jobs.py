@@ -8,17 +8,26 @@ from it, so the result reflects what was actually stored.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import astuple
+from types import MappingProxyType
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart import schemas
 from salesmart.operators import quality as Q
+from salesmart.operators import reports as R
 from salesmart.operators import staging as S
+from salesmart.operators import versions as V
+from salesmart.operators.filters import SliceFilter
 from salesmart.operators.keys import assign_surrogate_keys
 from salesmart.operators.pricing import as_new_sales, price_lines
 from salesmart.operators.star import parse_transactions
 from salesmart.plans import elt
-from salesmart.plans.extract import rows_above, run_extract
+from salesmart.plans.backlog import backfill_seasons, load_exports
+from salesmart.plans.dashboard import build_page, page_rows, page_summary
+from salesmart.plans.extract import commit_cursor, rows_above, run_extract
 from salesmart.plans.load import load_dim_product as _load_dim_product
 from salesmart.plans.load import load_dim_time as _load_dim_time
 from salesmart.plans.load import load_dim_vendor as _load_dim_vendor
@@ -304,6 +313,16 @@ def amount_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
     return Q.amount_mismatches(raw.transactions(), raw.menu())
 
 
+def missed_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales that a later export corrected, although the star keeps their first version."""
+    return V.missed_corrections(read_raw(spark, source_dir).sale_exports())
+
+
+def product_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Price periods of every product, recovered from its sales."""
+    return V.price_history(memory_star(spark, source_dir).sales)
+
+
 # ---------------------------------------------------------------- staging lines
 
 
@@ -387,6 +406,32 @@ def append_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh.read("transactions")
 
 
+def load_export_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load overlapping export files into an empty star, one after another: what each brought."""
+    raw = read_raw(spark, source_dir)
+    results = load_exports(_warehouse(spark, "exports"), raw.sale_exports(), raw.stands(), raw.menu())
+    return spark.createDataFrame(
+        [astuple(r) for r in results],
+        "export_no int, rows bigint, new_sales bigint, new_rejected bigint, known_ids bigint, revenue double",
+    )
+
+
+def backfill_till_seasons(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Append till backlogs by season to a store in use, with a cycle after each: what each season added."""
+    raw = read_raw(spark, source_dir)
+    wh = _warehouse(spark, "store")
+    elt.setup_database(wh, raw.stands(), raw.menu())
+    wh.create(["extract_state"])
+    wh.append("transactions", raw.transactions(arrival=False))
+    _load_star(wh, raw.stands(), raw.menu(), raw.transactions())
+    commit_cursor(wh, wh.max_key("transactions", "transaction_id", unique=False))
+    results = backfill_seasons(wh, raw.pos_lines(), raw.stands(), raw.menu())
+    return spark.createDataFrame(
+        [astuple(r) for r in results],
+        "season int, lines bigint, appended bigint, cursor_after bigint, sales_loaded bigint, revenue double, fact_rows bigint",
+    )
+
+
 # ---------------------------------------------------------------- ad hoc SQL and dashboard
 
 
@@ -404,15 +449,19 @@ def run_sql(spark: SparkSession, source_dir: str, sql: str = DEFAULT_SQL, params
     return run_star_sql(spark, memory_star(spark, source_dir), sql, params)
 
 
-def labelled_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The recent-sales table of the page with its display column names."""
-    from salesmart.operators.reports import labelled_report as labelled
-
-    return labelled(memory_star(spark, source_dir))["recent_sales"]
+def labelled_report(spark: SparkSession, source_dir: str, labels: Mapping[str, str] = MappingProxyType({})) -> DataFrame:
+    """The recent-sales table of the page with display column names (``labels`` by column name)."""
+    return R.labelled(R.recent_sales(memory_star(spark, source_dir)), labels)
 
 
 def dashboard_page(spark: SparkSession, source_dir: str) -> DataFrame:
     """One unfiltered sales page, summarised as panel name and number of rows."""
-    from salesmart.plans.dashboard import build_page, page_summary
-
     return page_summary(build_page(memory_star(spark, source_dir)))
+
+
+def filtered_page(
+    spark: SparkSession, source_dir: str, date_start="2025-08-21", date_end="2025-09-01", vendor_ids=(), product_ids=()
+) -> DataFrame:
+    """The contents of the sales page for one filter, one row per line of its panels."""
+    flt = SliceFilter(date_start, date_end, tuple(vendor_ids), tuple(product_ids))
+    return page_rows(memory_star(spark, source_dir), flt)

@@ -2,7 +2,7 @@
 
 Each constant is a complete query over the raw exports registered as views
 under their table names (``transactions``, ``stands``, ``menu``,
-``pos_lines``, ``staged_csv``, ``extract_state``), written the obvious
+``pos_lines``, ``staged_csv``, ``extract_state``, ``sale_exports``), written the obvious
 single-machine way: global windows, ``QUALIFY`` and ``row_number()``.  The
 tests run them on small exports and compare with the distributed jobs, which
 reach the same results without any global ordering.  "File order" is the scan
@@ -113,8 +113,8 @@ ORDER BY s.transaction_id DESC LIMIT 20
 """
 
 LABELLED_RECENT_SALES_SQL = STAR_CTES + """
-SELECT s.transaction_id AS "Receipt #", s.timestamp AS "When", v.vendor_name AS "Vendor", p.product_name AS "Item",
-       s.quantity AS "Qty", CAST(s.amount AS DOUBLE) AS "Line total ($)"
+SELECT s.transaction_id AS "Transaction id", s.timestamp AS "Timestamp", v.vendor_name AS "Vendor name",
+       p.product_name AS "Product name", s.quantity AS "Quantity", CAST(s.amount AS DOUBLE) AS "Amount"
 FROM sales s JOIN dim_vendor v USING (vendor_id) JOIN dim_product p USING (product_id)
 ORDER BY s.transaction_id DESC LIMIT 20
 """
@@ -424,3 +424,113 @@ SELECT row_number() OVER (ORDER BY w.transaction_id) AS sale_id, w.transaction_i
        t.time_id, w.quantity, w.amount
 FROM winners w JOIN times t USING (timestamp)
 """
+
+MISSED_CORRECTIONS_SQL = r"""
+WITH versions AS (
+    SELECT *, CAST(amount AS DECIMAL(18,2)) AS cents,
+           CASE WHEN regexp_full_match(timestamp, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?')
+                THEN TRY_CAST(timestamp AS TIMESTAMP) END AS instant,
+           row_number() OVER (PARTITION BY transaction_id ORDER BY export_no, row_no) AS from_first,
+           row_number() OVER (PARTITION BY transaction_id ORDER BY export_no DESC, row_no DESC) AS from_last
+    FROM sale_exports
+)
+SELECT f.transaction_id, f.instant IS NOT NULL AS in_star, f.instant AS first_time, l.instant AS last_time,
+       f.vendor_id IS DISTINCT FROM l.vendor_id AS vendor_changed,
+       f.product_id IS DISTINCT FROM l.product_id AS product_changed,
+       f.quantity IS DISTINCT FROM l.quantity AS quantity_changed,
+       f.cents AS first_amount, l.cents AS last_amount
+FROM versions f JOIN versions l ON f.transaction_id = l.transaction_id AND f.from_first = 1 AND l.from_last = 1
+WHERE f.instant IS DISTINCT FROM l.instant OR f.vendor_id IS DISTINCT FROM l.vendor_id
+   OR f.product_id IS DISTINCT FROM l.product_id OR f.quantity IS DISTINCT FROM l.quantity
+   OR f.cents IS DISTINCT FROM l.cents
+"""
+
+PRODUCT_PRICE_HISTORY_SQL = STAR_CTES + """,
+used AS (
+    SELECT product_id, CAST(timestamp AS DATE) AS day,
+           CAST(sign(amount) * floor((200 * abs(amount) + quantity) / (2 * quantity)) / 100 AS DECIMAL(18,2)) AS unit_price
+    FROM sales WHERE product_id IS NOT NULL AND quantity > 0 AND amount IS NOT NULL
+),
+counted AS (SELECT product_id, day, unit_price, count(*) AS n FROM used GROUP BY ALL),
+daily AS (
+    SELECT *, sum(n) OVER (PARTITION BY product_id, day) AS day_sales FROM counted
+    QUALIFY row_number() OVER (PARTITION BY product_id, day ORDER BY n DESC, unit_price) = 1
+),
+periods AS (
+    SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY day)
+              - row_number() OVER (PARTITION BY product_id, unit_price ORDER BY day) AS period
+    FROM daily
+)
+SELECT product_id, min(day) AS valid_from, max(day) AS valid_to, unit_price, CAST(sum(day_sales) AS BIGINT) AS sales
+FROM periods GROUP BY product_id, unit_price, period
+"""
+
+LOAD_EXPORT_FILES_SQL = r"""
+WITH parsed AS (
+    SELECT *, CASE WHEN regexp_full_match(timestamp, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?')
+                   THEN TRY_CAST(timestamp AS TIMESTAMP) END AS instant
+    FROM sale_exports
+),
+firsts AS (
+    SELECT export_no, count(instant) AS new_sales, count(*) - count(instant) AS new_rejected,
+           CAST(COALESCE(sum(CASE WHEN instant IS NOT NULL THEN CAST(amount AS DECIMAL(18,2)) END), 0) AS DOUBLE) AS revenue
+    FROM (SELECT * FROM parsed QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY export_no, row_no) = 1)
+    GROUP BY export_no
+)
+SELECT e.export_no, e.n AS rows, COALESCE(f.new_sales, 0) AS new_sales, COALESCE(f.new_rejected, 0) AS new_rejected,
+       e.ids - COALESCE(f.new_sales + f.new_rejected, 0) AS known_ids, COALESCE(f.revenue, 0.0) AS revenue
+FROM (SELECT export_no, count(*) AS n, count(DISTINCT transaction_id) AS ids FROM sale_exports GROUP BY export_no) e
+LEFT JOIN firsts f USING (export_no)
+"""
+
+FIRST_EXPORTED_SALES_SQL = r"""
+SELECT transaction_id, instant AS timestamp, vendor_id, product_id, quantity, CAST(amount AS DECIMAL(18,2)) AS amount
+FROM (
+    SELECT *, CASE WHEN regexp_full_match(timestamp, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?')
+                   THEN TRY_CAST(timestamp AS TIMESTAMP) END AS instant
+    FROM sale_exports QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY export_no, row_no) = 1
+) WHERE instant IS NOT NULL
+"""
+
+FILTERED_PAGE_SQL = STAR_CTES + """,
+slice AS (SELECT * FROM sales WHERE CAST(timestamp AS DATE) BETWEEN DATE '2025-08-21' AND DATE '2025-09-01'),
+by_vendor AS (SELECT vendor_id, vendor_name, CAST(sum(amount) AS DOUBLE) AS revenue
+              FROM slice JOIN dim_vendor USING (vendor_id) GROUP BY ALL),
+by_product AS (SELECT product_id, product_name, CAST(sum(amount) AS DOUBLE) AS revenue
+               FROM slice JOIN dim_product USING (product_id) GROUP BY ALL),
+page (panel, position, metric, transaction_id, timestamp, vendor_id, vendor_name, product_id, product_name, quantity, value) AS (
+    SELECT 'kpi', 1, 'total_revenue', NULL, NULL, NULL, NULL, NULL, NULL, NULL, CAST(COALESCE(sum(amount), 0) AS DOUBLE) FROM slice
+    UNION ALL SELECT 'kpi', 2, 'total_transactions', NULL, NULL, NULL, NULL, NULL, NULL, NULL, count(*) FROM slice
+    UNION ALL SELECT 'kpi', 3, 'average_ticket', NULL, NULL, NULL, NULL, NULL, NULL, NULL,
+                     COALESCE(CAST(sum(amount) AS DOUBLE) / NULLIF(count(amount), 0), 0.0) FROM slice
+    UNION ALL SELECT 'kpi', 4, 'active_vendors', NULL, NULL, NULL, NULL, NULL, NULL, NULL, count(DISTINCT vendor_id) FROM slice
+    UNION ALL (SELECT 'recent_sales', row_number() OVER (ORDER BY transaction_id DESC), NULL, transaction_id, timestamp,
+                      NULL, vendor_name, NULL, product_name, quantity, CAST(amount AS DOUBLE)
+               FROM slice JOIN dim_vendor USING (vendor_id) JOIN dim_product USING (product_id)
+               ORDER BY transaction_id DESC LIMIT 20)
+    UNION ALL SELECT 'revenue_by_day', row_number() OVER (ORDER BY CAST(timestamp AS DATE)),
+                     strftime(CAST(timestamp AS DATE), '%Y-%m-%d'), NULL, NULL, NULL, NULL, NULL, NULL, NULL,
+                     CAST(sum(amount) AS DOUBLE) FROM slice GROUP BY CAST(timestamp AS DATE)
+    UNION ALL SELECT 'top_vendors', row_number() OVER (ORDER BY revenue DESC NULLS LAST, vendor_id), NULL, NULL, NULL,
+                     vendor_id, vendor_name, NULL, NULL, NULL, revenue FROM by_vendor
+    UNION ALL SELECT 'top_products', row_number() OVER (ORDER BY revenue DESC NULLS LAST, product_id), NULL, NULL, NULL,
+                     NULL, NULL, product_id, product_name, NULL, revenue FROM by_product
+    UNION ALL SELECT 'vendor_product_revenue', NULL, NULL, NULL, NULL, vendor_id, vendor_name, product_id, product_name, NULL,
+                     CAST(sum(amount) AS DOUBLE)
+              FROM slice JOIN dim_vendor USING (vendor_id) JOIN dim_product USING (product_id) GROUP BY ALL
+)
+SELECT * FROM page
+"""
+
+BACKFILL_TILL_SEASONS_SQL = STAR_CTES + """,
+lines AS (SELECT DISTINCT * FROM pos_lines),
+seasons AS (
+    SELECT CAST(year(rung_at) AS INT) AS season, count(DISTINCT line_id) AS lines, count(price) AS appended,
+           CAST(COALESCE(sum(CASE WHEN price IS NOT NULL THEN quantity * price END), 0) AS DOUBLE) AS revenue
+    FROM lines LEFT JOIN dim_product USING (product_id) GROUP BY season
+),
+added AS (SELECT *, CAST(sum(appended) OVER (ORDER BY season) AS BIGINT) AS so_far FROM seasons)
+SELECT season, lines, appended, (SELECT max(transaction_id) FROM transactions) + so_far AS cursor_after,
+       appended AS sales_loaded, revenue, (SELECT count(*) FROM sales) + so_far AS fact_rows
+FROM added
+"""

@@ -45,6 +45,7 @@ POS_LINES = _schema(
     ("quantity", IntegerType()),
 )
 STAGED_LINES = _schema(("file_name", StringType()), ("line_no", IntegerType()), ("line", StringType()))
+SALE_EXPORTS = StructType(_schema(("export_no", IntegerType()), ("row_no", LongType())).fields + TRANSACTIONS.fields)
 EXTRACT_STATE = _schema(("run_id", LongType()), ("run_at", TimestampNTZType()), ("cursor_text", StringType()))
 
 # Operational catalog tables kept by the warehouse (typed copies of the seeds).

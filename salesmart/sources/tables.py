@@ -76,6 +76,10 @@ class RawSources:
     def staged_lines(self) -> DataFrame:
         return self._read("staged_csv", schemas.STAGED_LINES, arrival=False)
 
+    def sale_exports(self) -> DataFrame:
+        """Several exports of one sales table; ``export_no`` and ``row_no`` give their order."""
+        return self._read("sale_exports", schemas.SALE_EXPORTS, arrival=False)
+
     def extract_state(self) -> DataFrame:
         return self._read("extract_state", schemas.EXTRACT_STATE, arrival=False)
 

@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ["transactions", "stands", "menu", "pos_lines", "staged_csv", "extract_state"]
+TABLES = ["transactions", "stands", "menu", "pos_lines", "staged_csv", "extract_state", "sale_exports"]
 
 
 def data_dir() -> str:

@@ -68,6 +68,11 @@ CASES = {
     "read_staging_csv": (jobs.read_staging_csv, SQL.READ_STAGING_CSV_SQL),
     "staging_quarantine": (jobs.staging_quarantine, SQL.STAGING_QUARANTINE_SQL),
     "duplicate_staged_batches": (jobs.duplicate_staged_batches, SQL.DUPLICATE_STAGED_BATCHES_SQL),
+    "missed_corrections": (jobs.missed_corrections, SQL.MISSED_CORRECTIONS_SQL),
+    "product_price_history": (jobs.product_price_history, SQL.PRODUCT_PRICE_HISTORY_SQL),
+    "load_export_files": (jobs.load_export_files, SQL.LOAD_EXPORT_FILES_SQL),
+    "backfill_till_seasons": (jobs.backfill_till_seasons, SQL.BACKFILL_TILL_SEASONS_SQL),
+    "filtered_page": (jobs.filtered_page, SQL.FILTERED_PAGE_SQL),
     "load_from_staging": (jobs.load_from_staging, SQL.LOAD_FROM_STAGING_SQL),
 }
 
