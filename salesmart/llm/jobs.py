@@ -70,9 +70,8 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of every document, learned from labelled ones that are not held out."""
     docs = _table(spark, folder, "documents").select("doc_id", "text", held_out().alias("held_out"))
-    labels = _table(spark, folder, "labels").select("doc_id", "toxic")
-    labelled = docs.where(~F.col("held_out")).join(labels, "doc_id")
-    model = fit_toxicity(docs, labelled, F.col("toxic") == 1)
+    labels = _table(spark, folder, "labels").where(~held_out())
+    model = fit_toxicity(docs, labels, F.col("toxic") == 1)
     return score_toxicity(docs, model).select("doc_id", "held_out", "score", "predicted")
 
 

@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.ngrams import gram_buckets, letters
+from salesmart.sources.scratch import materialize
 
 #: Letters that a mark or digit may stand for.
 LOOKALIKES = {
@@ -199,29 +200,43 @@ def _significance(p: int, q: int, n_toxic: int, n_clean: int) -> float:
     return 2 * sum(n * math.log(n / (expected * whole)) for n, whole in ((p, n_toxic), (q, n_clean)) if n)
 
 
-def _sample(rows: DataFrame, most: int, total: int) -> DataFrame:
+def _labelled_texts(corpus: DataFrame, labels: DataFrame, shares: dict[bool, float]) -> DataFrame:
+    """``text`` and ``toxic`` of a part of each class, chosen by a hash of ``key``.
+
+    Labels are drawn before they meet any text, so what is broadcast is as
+    bounded as the sample, and texts are never shuffled.
+    """
     drawn = F.pmod(F.xxhash64(F.lit("toxicity sample"), "key"), F.lit(_SAMPLE_STEPS))
-    return rows.where(drawn < F.lit(int(_SAMPLE_STEPS * min(1.0, most / max(total, 1)))))
+    limit = {label: F.lit(int(_SAMPLE_STEPS * min(1.0, share))) for label, share in shares.items()}
+    chosen = labels.where(drawn < F.when(F.col("toxic"), limit[True]).otherwise(limit[False]))
+    return corpus.where(F.col("text").isNotNull()).join(F.broadcast(chosen), "key").select("text", "toxic")
 
 
 def fit_toxicity(
     corpus: DataFrame, labelled: DataFrame, toxic: Column, rows_per_class: int = 6000, text: str = "text", key: str = "doc_id"
 ) -> ToxicityModel:
-    """Learn characters from every text of ``corpus`` and words from about ``rows_per_class`` labelled texts a class.
+    """Learn characters from every text of ``corpus`` and words from about ``rows_per_class`` labelled ones a class.
 
-    Rows with a null text or label are ignored.  Without both classes no word
-    carries evidence, and every text gets the same low score.
+    ``labelled`` names texts of ``corpus`` by ``key``; ``toxic`` is its label.
+    Rows with a null text or label are ignored, repeated labels count once.
+    Without both classes no word carries evidence, and every text gets the same
+    low score.
     """
-    tables = character_counts(corpus.select(F.col(text).alias("text")))
-    rows = labelled.select(F.col(text).alias("text"), F.col(key).alias("key"), toxic.alias("toxic"))
-    rows = rows.where(F.col("text").isNotNull() & F.col("toxic").isNotNull())
-    totals = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
-    n_toxic, n_clean = min(totals.get(True, 0), rows_per_class), min(totals.get(False, 0), rows_per_class)
+    texts = corpus.select(F.col(f"`{text}`").alias("text"), F.col(f"`{key}`").alias("key"))
+    tables = character_counts(texts.select("text"))
+    labels = labelled.select(F.col(f"`{key}`").alias("key"), toxic.alias("toxic")).dropna().distinct()
+    totals = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
+    if len(totals) < 2:
+        return ToxicityModel(*tables, {}, -4.0)
+    shares = {label: rows_per_class / total for label, total in totals.items()}
+    sample = materialize(_labelled_texts(texts, labels, shares), "toxicity-sample")
+    sizes = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
+    n_toxic, n_clean = sizes.get(True, 0), sizes.get(False, 0)
     if not n_toxic or not n_clean:
         return ToxicityModel(*tables, {}, -4.0)
 
     def counted(label: bool, wanted: set[str] | None) -> DataFrame:
-        chosen = _sample(rows.where(F.col("toxic") == label), rows_per_class, totals[label]).select("text")
+        chosen = sample.where(F.col("toxic") == label).select("text")
         found = chosen.mapInPandas(_feature_counts(tables, wanted), "feature string, n bigint")
         return found.groupBy("feature").agg(F.sum("n").alias("n"))
 
