@@ -34,9 +34,18 @@ def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of every group of near duplicates."""
-    kept = near_duplicate_groups(docs).where("kept").select("doc_id").distinct()
-    return docs.select(*DOCUMENT).join(kept, "doc_id", "left_semi").select(*DOCUMENT)
+    """Keep one document of every group of near duplicates; of rows that repeat its id, one stays.
+
+    Ids are stored before they meet the texts, so Spark knows their size.  Only
+    texts of repeated ids are compared by id.  Rows without an id are left out.
+    """
+    kept = near_duplicate_groups(docs).where("kept").groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows"))
+    kept = materialize(kept, "kept-ids")
+    repeated = materialize(kept.where("rows > 1").select("doc_id"), "repeated-ids")
+    rows = docs.select(*DOCUMENT)
+    single = rows.join(kept.where("rows = 1"), "doc_id", "left_semi")
+    first = rows.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return single.unionByName(first).select(*DOCUMENT)
 
 
 def weighted_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import one_of_each_group, run, weighted_sources
 from salesmart.llm.language_id import codewords, fit_languages, identify_languages
 from salesmart.llm.license_scan import scan_licenses
 from salesmart.llm.mixing import BLOCK_WORDS, mix_sources, sainte_lague
@@ -221,3 +222,17 @@ def test_pieces_round_trip_and_best_score(docs):
         whole = [p for p in pieces if p in known]
         unknown = len(word) - sum(map(len, whole))
         assert sum(known[p] for p in whole) + unknown * segmenter.unknown == pytest.approx(best[-1])
+
+
+def test_pipeline_takes_each_document_once_and_runs_on_odd_tables(docs, tmp_path):
+    table = docs.select("doc_id", "text", "lang", "source", F.length("text").alias("n_chars"))
+    twice = table.union(table.where("doc_id % 3 = 0"))
+    left = one_of_each_group(docs.sparkSession, twice, "").cache()
+    expected = {r.doc_id for r in near_duplicate_groups(table).where("kept").collect()}
+    assert sorted(r.doc_id for r in left.collect()) == sorted(expected) and left.columns == table.columns
+    mixed = weighted_sources(docs.sparkSession, left, "").groupBy("doc_id").count()
+    assert mixed.agg(F.max("count")).first()[0] <= 3
+    for name, rows in (("some", twice), ("none", table.where("false"))):
+        rows.write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        found = run(docs.sparkSession, f"{tmp_path}/{name}")
+        assert {"doc_id", "piece_ids"} <= set(found.columns) and (found.count() > 0) == (name == "some")
