@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm.language_id import fit_languages, identify_languages
-from salesmart.llm.license_scan import scan_licenses
+from salesmart.llm.license_scan import read_notices, scan_licenses
 from salesmart.llm.mixing import mix_sources
 from salesmart.llm.near_duplicates import near_duplicate_groups
 from salesmart.llm.neighbour_graph import nearest_neighbours
@@ -76,5 +76,5 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
-    """License notices in all documents, with coverage and position."""
-    return scan_licenses(_table(spark, folder, "documents"))
+    """License notices, file headers and license texts in all documents, with coverage and position."""
+    return scan_licenses(_table(spark, folder, "documents"), read_notices())

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from corpus_pipeline import one_of_each_group, run, weighted_sources
 from salesmart.llm.language_id import codewords, fit_languages, identify_languages
-from salesmart.llm.license_scan import scan_licenses
+from salesmart.llm.license_scan import read_notices, scan_licenses
 from salesmart.llm.mixing import BLOCK_WORDS, mix_sources, sainte_lague
 from salesmart.llm.near_duplicates import near_duplicate_groups, sketch
 from salesmart.llm.neighbour_graph import nearest_neighbours
@@ -153,6 +153,19 @@ def test_license_notices_with_changes(spark):
     assert sorted((r.doc_id, r.license, r.first_word, r.last_word) for r in found) == [(0, "cc-by-nc-4.0", 2, 8), (1, "gpl-3.0", 1, 12)]
 
 
+def test_license_texts_and_file_headers(spark):
+    """License texts with made-up holders, as projects carry them."""
+    by_license = dict(read_notices())
+    mit = by_license["mit"].replace("AUTHORS OR COPYRIGHT HOLDERS", "EXAMPLE CONSORTIUM")
+    rows = [(0, "Copyright 2020 Ann Example\n" + mit), (1, "/*\n * " + by_license["bsd-3-clause"].replace("\n", "\n * "))]
+    rows += [(2 + i, text) for i, (name, text) in enumerate(read_notices()) if len(text.split()) > 20]
+    expected = ["mit", "bsd-3-clause"] + [name for name, text in read_notices() if len(text.split()) > 20]
+    found = scan_licenses(spark.createDataFrame(rows, "doc_id int, text string")).orderBy("doc_id").collect()
+    assert [r.license for r in found] == expected and all(r.coverage > 0.9 for r in found)
+    own = scan_licenses(spark.createDataFrame([(0, "you may do as you please")], "doc_id int, text string"), [("own", "You may do as you please.")])
+    assert [r.license for r in own.collect()] == ["own"]
+
+
 def test_apportionment_equals_seat_by_seat(spark):
     votes = [53.0, 24.5, 23.0, 1.2, 0.3, 700.0]
     won = [0] * len(votes)
