@@ -1,7 +1,9 @@
 """Find license notices, file headers and license texts in documents, whole or slightly changed.
 
 Short word sequences of the notices are thinned by winnowing: of every few in a
-row the smallest hash stays.  They form an inverted index.  Where a document hits
+row the smallest hash stays.  Their length and thinning follow from how many
+words of a notice may differ, so the longest run of words that must then be
+unchanged always keeps one.  They form an inverted index.  Where a document hits
 it, the notice is aligned with the words around the hit, which allows for words
 that were added, left out or replaced, and gives the covered part and the span.
 """
@@ -40,7 +42,7 @@ NOTICES = {
 }
 #: Texts and standard file headers of common licenses, ``<license>.txt`` and ``<license>.header.txt``.
 LICENSE_TEXTS = Path(__file__).with_name("licenses")
-#: Words of a sequence of the index.
+#: Longest word sequence of the index.
 GRAM = 3
 #: Words that may be added to a notice, if more than the words that may be missing.
 ADDED = 3
@@ -78,7 +80,9 @@ class Notice:
         missing = n - self.needed
         #: A notice too short to miss a word must stand as it is.
         self.added = max(ADDED, missing) if missing else 0
-        self.gram, self.window = min(GRAM, n), 3
+        unchanged = math.ceil(self.needed / (missing + 1))
+        self.gram = min(GRAM, unchanged)
+        self.window = unchanged - self.gram + 1
         self.forward, self.backward = defaultdict(int), defaultdict(int)
         for i, code in enumerate(codes):
             self.forward[code] |= 1 << i

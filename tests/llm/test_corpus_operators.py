@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from corpus_pipeline import one_of_each_group, run, weighted_sources
 from salesmart.llm.language_id import codewords, fit_languages, identify_languages
-from salesmart.llm.license_scan import read_notices, scan_licenses
+from salesmart.llm.license_scan import NOTICES, NoticeIndex, read_notices, scan_licenses
 from salesmart.llm.mixing import BLOCK_WORDS, mix_sources, sainte_lague
 from salesmart.llm.near_duplicates import near_duplicate_groups, sketch
 from salesmart.llm.neighbour_graph import nearest_neighbours
@@ -166,6 +166,17 @@ def test_license_texts_and_file_headers(spark):
     assert [r.license for r in own.collect()] == ["own"]
 
 
+def test_notices_with_one_changed_word():
+    index = NoticeIndex(read_notices(), 0.8)
+    assert [m[0] for m in index.find("Released under an MIT License")] == ["mit"]
+    assert index.find("Released under the Example License") == []
+    for name, text in NOTICES.items():
+        words = re.findall(r"\w+", text)
+        for i, word in enumerate(words if len(words) >= 5 else []):
+            if word.isalpha() and word.lower() not in name.split("-") and word != "Lesser" and word != "Affero":
+                assert [m[0] for m in index.find(" ".join([*words[:i], "changed", *words[i + 1 :]]))] == [name]
+
+
 def test_apportionment_equals_seat_by_seat(spark):
     votes = [53.0, 24.5, 23.0, 1.2, 0.3, 700.0]
     won = [0] * len(votes)
