@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Host of a URL, without user name and port.  What follows it may hold any characters, as pages in use do.
+HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.\-]*:)?//(?:[^/\\?#]*@)?(\[[^\]/\\?#]*\]|[^/\\?#:\s]*)"
 #: Labels of a host name that are looked up, counted from its end.
 MAX_LABELS = 12
 
@@ -45,10 +47,10 @@ def filter_captures(captures: DataFrame, entries: DataFrame, key: str = "page_id
     captures each keep a row.  Captures of one host and moment are looked up
     once, so a host with a large part of all pages costs few lookups.
     """
-    host = F.lower(F.try_parse_url(F.col(f"`{url}`"), F.lit("HOST")))
+    host = F.nullif(F.lower(F.regexp_extract(F.col(f"`{url}`"), HOST, 1)), F.lit(""))
     pages = captures.select(F.col(f"`{key}`").alias(key), host.alias("host"), F.col(f"`{fetched}`").alias("fetched_at"))
     visits = pages.dropna(subset=["host", "fetched_at"]).select("host", "fetched_at").distinct()
-    labels = F.split("host", r"\.")
+    labels = F.split(F.rtrim("host", F.lit(".")), r"\.")
     depth = F.least(F.size(labels), F.lit(MAX_LABELS))
     domains = F.transform(F.sequence(F.lit(1), depth), lambda n: F.array_join(F.slice(labels, -n, n), "."))
     active = (F.col("fetched_at") >= F.col("valid_from")) & (F.col("valid_to").isNull() | (F.col("fetched_at") < F.col("valid_to")))

@@ -123,6 +123,20 @@ def test_entries_block_only_while_listed(spark):
     assert sorted(r.page_id for r in filter_captures(pages, entries).where("blocked").collect()) == [10, 19, 30, 99]
 
 
+def test_hosts_of_urls_with_unusual_characters(spark):
+    """Made-up URLs that strict parsers refuse, though browsers open them."""
+    blocked = [
+        "http://foo_bar.bad.org/x", "http://bad.org/a|b", "http://bad.org/a b", "HTTPS://me:pw@Bad.org:8080?q=http://good.org/",
+        "//bad.org#x", "http://bad.org.", "http://me@good.org@bad.org/",
+    ]
+    passed = ["http://good.org/@bad.org", "http://good.org?//bad.org/", "bad.org", "http:///bad.org", "http://[::1]:80/", ""]
+    entries = spark.createDataFrame([("spam", "bad.org", True, 1)], "list string, domain string, listed boolean, since int")
+    pages = spark.createDataFrame([(i, url, 5) for i, url in enumerate(blocked + passed)], "page_id int, url string, fetched_at int")
+    found = {r.page_id: r for r in filter_captures(pages, entries).collect()}
+    assert [found[i].blocked for i in range(len(pages.collect()))] == [True] * len(blocked) + [False] * len(passed)
+    assert found[0].host == "foo_bar.bad.org" and found[len(blocked) + 3].host is None and found[len(blocked) + 4].host == "[::1]"
+
+
 def test_nearest_neighbours_against_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = rng.standard_normal((1500, 8)).round(3)
