@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 #: Host of a URL, without user name and port.  What follows it may hold any characters, as pages in use do.
 HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.\-]*:)?//(?:[^/\\?#]*@)?(\[[^\]/\\?#]*\]|[^/\\?#:\s]*)"
-#: Labels of a host name that are looked up, counted from its end.
-MAX_LABELS = 12
+#: Labels of the longest host name (253 characters), so every valid list entry is looked up.
+MAX_LABELS = 127
 
 
 def validity_intervals(entries: DataFrame) -> DataFrame:

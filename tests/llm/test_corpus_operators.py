@@ -137,6 +137,13 @@ def test_hosts_of_urls_with_unusual_characters(spark):
     assert found[0].host == "foo_bar.bad.org" and found[len(blocked) + 3].host is None and found[len(blocked) + 4].host == "[::1]"
 
 
+def test_entries_with_many_labels_block(spark):
+    deep = ".".join("abcdefghijklmnop") + ".org"
+    entries = spark.createDataFrame([("spam", deep, True, 1)], "list string, domain string, listed boolean, since int")
+    pages = spark.createDataFrame([(1, f"http://www.{deep}/", 5), (2, "http://p.org/", 5)], "page_id int, url string, fetched_at int")
+    assert [r.blocked for r in filter_captures(pages, entries).orderBy("page_id").collect()] == [True, False]
+
+
 def test_nearest_neighbours_against_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = rng.standard_normal((1500, 8)).round(3)
