@@ -25,10 +25,20 @@ MIN_WORDS = 50
 #: Largest share of words, in percent, that may lie in repeated three-word passages.
 MAX_REPEAT_PERCENT = 50
 
-#: Judged measures: name, and the least distance above the median that counts as unusual.
-MEASURES = {"symbol_share": 0.10, "odd_char_share": 0.20, "repeat_share": 0.15, "dup_line_share": 0.25}
-#: A limit lies this many times the distance between lower quartile and median above the median.
+#: Judged measures, and the share that a single occurrence makes up in a text: shares of short texts are that coarse.
+#: A passage of three words that occurs twice covers six.
+MEASURES = {
+    "symbol_share": "try_divide(1, word_chars)",
+    "odd_char_share": "try_divide(1, word_chars)",
+    "repeat_share": "try_divide(6, n_words)",
+    "dup_line_share": "try_divide(dup_line_share, n_dup_lines)",
+}
+#: Part of a group's texts whose measures are usual.
+USUAL = 0.9
+#: A limit lies this many times the distance between the median and the upper end of the usual above that end.
 SPREAD_FACTOR = 8.0
+#: Size of the sketches: quantiles are off by about a thousandth of the texts, so few unusual ones do not shift them.
+SKETCH_SIZE = 4000
 #: Groups with fewer texts take the limits of the next wider group.
 MIN_GROUP_TEXTS = 200
 
@@ -106,16 +116,16 @@ def group_limits(measured: DataFrame, lang: str = "lang", source: str = "source"
     Texts that already failed the base rules do not shape the limits.
     """
     group = measured.where(~F.col("base_failed")).groupBy(F.col(lang).alias("_lang"), F.col(source).alias("_source"))
-    own = group.agg(F.count(F.lit(1)).alias("_n"), *[F.kll_sketch_agg_double(m).alias(m) for m in MEASURES])
+    own = group.agg(F.count(F.lit(1)).alias("_n"), *[F.kll_sketch_agg_double(m, SKETCH_SIZE).alias(m) for m in MEASURES])
     own = materialize(own, "quality-sketches")
-    merged = [F.sum("_n").alias("_n"), *[F.kll_merge_agg_double(m).alias(m) for m in MEASURES]]
+    merged = [F.sum("_n").alias("_n"), *[F.kll_merge_agg_double(m, SKETCH_SIZE).alias(m) for m in MEASURES]]
 
     def limits(sketches: DataFrame, prefix: str) -> list[Column]:
         out = []
-        for m, slack in MEASURES.items():
+        for m in MEASURES:
             median = F.kll_sketch_get_quantile_double(m, F.lit(0.5))
-            lower = F.kll_sketch_get_quantile_double(m, F.lit(0.25))
-            limit = median + F.greatest(F.lit(slack), F.lit(SPREAD_FACTOR) * (median - lower))
+            upper = F.kll_sketch_get_quantile_double(m, F.lit(USUAL))
+            limit = upper + F.lit(SPREAD_FACTOR) * (upper - median)
             out.append(F.when(F.col("_n") > 0, limit).alias(f"{prefix}{m}"))
         return out
 
@@ -143,7 +153,7 @@ def group_limits(measured: DataFrame, lang: str = "lang", source: str = "source"
 
 
 def judge_texts(measured: DataFrame, limits: DataFrame, lang: str = "lang", source: str = "source") -> DataFrame:
-    """Add ``kept``: the base rules hold and no measure exceeds the limit of the text's group.
+    """Add ``kept``: the base rules hold and no measure exceeds the limit of the text's group by more than a single occurrence.
 
     A null language or source is a group of its own.  ``limits`` is stored
     first, so Spark knows its size and broadcasts it only when it is small.
@@ -151,8 +161,9 @@ def judge_texts(measured: DataFrame, limits: DataFrame, lang: str = "lang", sour
     stored = materialize(limits, "quality-limits")
     same_group = F.col(f"`{lang}`").eqNullSafe(F.col("_lang")) & F.col(f"`{source}`").eqNullSafe(F.col("_source"))
     within = F.lit(True)
-    for m in MEASURES:
-        within = within & F.coalesce(F.col(m) <= F.col(f"_max_{m}"), F.lit(True))
+    for m, single in MEASURES.items():
+        limit = F.col(f"_max_{m}") + F.coalesce(F.expr(single), F.lit(0.0))
+        within = within & F.coalesce(F.col(m) <= limit, F.lit(True))
     joined = measured.join(stored, same_group, "left")
     return joined.select(*[F.col(f"`{c}`") for c in measured.columns], (~F.col("base_failed") & within).alias("kept"))
 

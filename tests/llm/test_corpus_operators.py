@@ -88,6 +88,25 @@ def test_quality_measures_equal_a_plain_count(docs, empty):
     assert apply_quality_rules(empty).count() == 0
 
 
+def test_quality_limits_follow_the_group(spark):
+    """Made-up prose without symbols, and made-up code of which half is full of them."""
+    rng = random.Random(6)
+    rows = []
+    for i in range(500):
+        words = prose(rng, [a + b for a in "bklmtrsdnp" for b in "aeiou"], 80).split()
+        if i % 2:
+            words = ["##" + w if k % 8 < i % 4 else w for k, w in enumerate(words)]
+        elif i % 50 == 0:
+            words = ["#" + w if k % 3 == 0 else w for k, w in enumerate(words)]
+        elif i % 50 == 2:
+            words[5] += "#"
+        rows.append((i, " ".join(words), "aa", "code" if i % 2 else "prose"))
+    found = apply_quality_rules(spark.createDataFrame(rows, "doc_id int, text string, lang string, source string")).collect()
+    shares = [r.symbol_share for r in found if r.doc_id % 50 == 0]
+    assert 0.05 < min(shares) and max(shares) < 0.1
+    assert {r.doc_id for r in found if not r.kept and not r.base_failed} == set(range(0, 500, 50))
+
+
 def _shingles(text, n):
     words = [w.decode("utf-8", "replace") for w in (text or "").encode().lower().split()]
     return {tuple(words[i : i + n]) for i in range(max(1, len(words) - n + 1))} if words else set()
