@@ -4,7 +4,8 @@ A disguised word is treated as a clean one sent over a noisy channel that swaps
 letters for look-alikes, repeats them or puts spaces and marks between them.
 Every character opens its possible readings, which form a lattice; the Viterbi
 path that is likeliest under a character model of the whole corpus restores the
-word.  Ordinary words have a single path and pass unchanged.
+word.  Ordinary words have a single path and pass unchanged.  Where more than
+one cleaning makes sense (marks at the end, double letters), all of them count.
 
 The restored words are scored by how much more often they, or their beginnings,
 occur in toxic texts than in others.  Evidence is learned from a bounded sample
@@ -14,6 +15,7 @@ a word that happens to be in a few toxic texts convicts nobody.
 
 from __future__ import annotations
 
+import functools
 import math
 import re
 from collections import Counter
@@ -45,7 +47,15 @@ LEAST_SIGNIFICANCE = 27.0
 REMEMBERED_WORDS = 500_000
 _EDGES = " \t.,;:!?\"'()[]{}<>|*#%&$-_~/\\"
 _SPACED = re.compile(r"(?<!\S)(?:\w[ .\-_*~]){3,}\w(?![^\s.,;:!?])")
-_TRIPLE = re.compile(r"(.)\1\1")
+#: Marks at the ends that never stand for a letter, and brackets, which rarely do there.
+_PLAIN_EDGES = "".join(c for c in _EDGES if c not in LOOKALIKES or c == "(")
+#: Numbers, amounts and dates: without a letter or further marks they are what they seem.
+_NUMBER = re.compile(r"[$€#+]?\d[\d.,:/\-]*[$€%+!*]?")
+#: Fewest and most letters of a word that is spelled out.
+SPELLED_LETTERS = (4, 24)
+#: Runs of equal characters decoded at a time, and those that the next part repeats.
+PART_RUNS = 240
+SHARED_RUNS = 40
 _SAMPLE_STEPS = 1_000_000
 
 
@@ -102,22 +112,32 @@ class Restorer:
         return found
 
     @staticmethod
-    def readings(word: str) -> list[tuple[str, ...]]:
-        """The lattice: for every character, or run of equal ones, what it may stand for."""
+    def readings(word: str, doubled: bool) -> list[tuple[str, ...]]:
+        """The lattice: for every character, or run of equal ones, what it may stand for.
+
+        A run stands for one letter or two, with ``doubled`` always for two.
+        """
         lattice = []
-        for run in re.finditer(r"(.)\1*", word):
+        for run in re.finditer(r"(.)\1*", word, re.DOTALL):
             char, n = run.group(1), run.end() - run.start()
             choices = tuple(LOOKALIKES.get(char, char if char.isalpha() else ""))
-            found = [c * k for c in choices for k in ((1, 2) if n > 1 else (1,))]
+            found = [c * k for c in choices for k in ((1,) if n == 1 else (2,) if doubled else (1, 2))]
             if char in FILLERS or not choices:
                 found.append("")
             lattice.append(tuple(found))
         return lattice
 
-    def restore(self, word: str) -> str:
-        """The likeliest clean word; of equally likely ones, the first in order."""
+    def restore(self, word: str, doubled: bool = False) -> list[str]:
+        """The likeliest clean word, in parts if it is very long; of equally likely ones, the first in order."""
+        lattice = self.readings(word, doubled)
+        if all(len(choices) == 1 for choices in lattice):
+            return ["".join(choices[0] for choices in lattice)]
+        starts = range(0, max(1, len(lattice) - SHARED_RUNS), PART_RUNS - SHARED_RUNS)
+        return [self._likeliest(lattice[start : start + PART_RUNS]).strip() for start in starts]
+
+    def _likeliest(self, lattice: list[tuple[str, ...]]) -> str:
         paths = {"  ": (0.0, "")}
-        for choices in [*self.readings(word), (" ",)]:
+        for choices in [*lattice, (" ",)]:
             reached: dict[str, tuple[float, str]] = {}
             for context, (cost, text) in paths.items():
                 for choice in choices:
@@ -130,7 +150,7 @@ class Restorer:
                     if last not in reached or option < reached[last]:
                         reached[last] = option
             paths = reached
-        return min(paths.values())[1].strip()
+        return min(paths.values())[1]
 
 
 class Evidence(dict):
@@ -144,19 +164,29 @@ class Evidence(dict):
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
         known = self.evidence
-        found = self[word] = max((known.get(f, 0.0) for f in word_features(clean_word(word, self.restorer))), default=0.0)
+        found = self[word] = max((known.get(f, 0.0) for f in clean_features(word, self.restorer)), default=0.0)
         return found
 
 
-def clean_word(word: str, restorer: Restorer) -> str:
-    """The word without marks at its ends, restored if it still is not plain letters."""
+def spelled_words(letters: str) -> Iterator[str]:
+    """Every stretch of letters spelled out one by one that may be a word, as any gap may be a word break."""
+    for start in range(len(letters)):
+        for end in range(start + SPELLED_LETTERS[0], min(len(letters), start + SPELLED_LETTERS[1]) + 1):
+            yield letters[start:end]
+
+
+def clean_words(word: str, restorer: Restorer) -> set[str]:
+    """The word without marks at its ends, and what it reads as when restored, with those marks and without."""
+    if _SPACED.fullmatch(word):
+        stretches = (w for w in spelled_words(word[::2]) if not _NUMBER.fullmatch(w))
+        return {clean for w in stretches for clean in restorer.restore(w)}
     core = word.strip(_EDGES)
-    if core.isalpha() and not _TRIPLE.search(core):
-        marked = word[: word.find(core)][-1:] if core else ""
-        return core if marked not in ("$", "@") or len(word.rstrip(_EDGES)) != len(core) + 1 else restorer.restore(marked + core)
-    if not any(c.isalpha() for c in core) or len(core) > 40:
-        return core
-    return restorer.restore(core)
+    found = {core}
+    if not _NUMBER.fullmatch(word.strip(_PLAIN_EDGES)):
+        for part in {core, word.strip(_PLAIN_EDGES)}:
+            for doubled in (False, True):
+                found.update(restorer.restore(part, doubled))
+    return found
 
 
 def word_features(word: str) -> list[str]:
@@ -164,8 +194,13 @@ def word_features(word: str) -> list[str]:
     return [word, *(word[:n] + "-" for n in PREFIXES if len(word) > n)] if word else []
 
 
+def clean_features(word: str, restorer: Restorer) -> set[str]:
+    """Features of all clean readings of a word."""
+    return {f for clean in clean_words(word, restorer) for f in word_features(clean)}
+
+
 def split_words(text: str) -> set[str]:
-    """Distinct lower-case words of a text; letters spelled out one by one form a single word."""
+    """Distinct lower-case words of a text; letters spelled out one by one stay together."""
     lower = text.lower()
     words = set(lower.split())
     words.update(m.group(0) for m in _SPACED.finditer(lower))
@@ -184,9 +219,10 @@ def total_evidence(found: Iterable[float]) -> float:
 def _feature_counts(tables: tuple[np.ndarray, np.ndarray], wanted: set[str] | None):
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         restorer, totals = Restorer(*tables), Counter()
+        features = functools.lru_cache(REMEMBERED_WORDS // 5)(lambda word: clean_features(word, restorer))
         for batch in batches:
             for text in batch["text"]:
-                found = {f for word in split_words(text) for f in word_features(clean_word(word, restorer))}
+                found = {f for word in split_words(text) for f in features(word)}
                 totals.update(found if wanted is None else found & wanted)
         if totals:
             yield pd.DataFrame({"feature": list(totals), "n": list(totals.values())})

@@ -246,13 +246,19 @@ def test_disguised_insults_are_found(spark):
     for i in range(600):
         words = prose(rng, ["the", "di", "io", "st", "ap", "an", "or"], 30).split()
         if i % 5 == 0:
-            words[3], words[9] = "stupid", "idiot"
+            words[3], words[9], words[15] = "stupid", "idiot", "ass"
         rows.append((i, " ".join(words), i % 5 == 0))
     table = spark.createDataFrame(rows, "doc_id int, text string, toxic boolean")
     model = fit_toxicity(table, table.where("doc_id < 500"), F.col("toxic"))
     hidden = [(0, "an or 1d10t the"), (1, "an s t u p i d or"), (2, "you stuuupid!!"), (3, "the an or 10 20"), (4, None), (5, "")]
     scored = score_toxicity(spark.createDataFrame(hidden, "doc_id int, text string"), model).orderBy("doc_id").collect()
     assert [r.predicted for r in scored] == [1, 1, 1, 0, 0, 0]
+    hidden = [
+        "an ssttuuppiidd or", "the " + "s" * 20 + "tup" + "i" * 30 + "d an", "an @$$ or", "an a$$ or", "such a s t u p i d idea", "y o u i d i o t",
+        "455 or $4.55", "such a t a n d i o", "the an " + "0a" * 100_000,
+    ]
+    scored = score_toxicity(spark.createDataFrame(list(enumerate(hidden)), "doc_id int, text string"), model).orderBy("doc_id").collect()
+    assert [r.predicted for r in scored] == [1] * 6 + [0] * 3
     held = score_toxicity(table.where("doc_id >= 500"), model)
     assert held.where(F.col("predicted").cast("boolean") != F.col("toxic")).count() == 0
 
