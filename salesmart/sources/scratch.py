@@ -6,13 +6,22 @@ tasks rerun.  ``materialize`` writes the rows once as a Parquet table in a new
 folder under the shared ``spark.checkpoint.dir`` and returns a DataFrame
 reading it back: lineage is cut, the data survives executor loss, and unlike
 ``DataFrame.checkpoint`` the input is computed only once.
+
+A job with many such steps runs inside ``temporary_results``: when its result
+is stored, the tables of its earlier steps are removed.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
 
-from pyspark.sql import DataFrame
+#: Folders written in each open ``temporary_results`` block, outermost first.
+_WRITTEN: ContextVar[tuple[list[str], ...]] = ContextVar("written", default=())
 
 
 def scratch_root(df: DataFrame) -> str:
@@ -23,8 +32,31 @@ def scratch_root(df: DataFrame) -> str:
     return root.rstrip("/")
 
 
-def materialize(df: DataFrame, label: str = "step") -> DataFrame:
-    """Write ``df`` once to a fresh shared folder and return it read back with the same schema."""
+def materialize(df: DataFrame, label: str = "step", lasting: bool = False) -> DataFrame:
+    """Write ``df`` once to a fresh shared folder and return it read back with the same schema.
+
+    ``lasting`` results outlive the ``temporary_results`` block that they are written in.
+    """
     path = f"{scratch_root(df)}/salesmart-scratch/{label}-{uuid.uuid4().hex}"
     df.write.parquet(path)
+    blocks = _WRITTEN.get()[:-1] if lasting else _WRITTEN.get()
+    if blocks:
+        blocks[-1].append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def temporary_results(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, the folders that ``materialize`` wrote inside it.
+
+    Whatever is used afterwards must be a ``lasting`` result.
+    """
+    written: list[str] = []
+    token = _WRITTEN.set((*_WRITTEN.get(), written))
+    try:
+        yield
+    finally:
+        _WRITTEN.reset(token)
+        for folder in written:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
