@@ -1,0 +1,22 @@
+"""Joins in which a few keys may hold most rows."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+#: Keys with more than one in so many rows count as frequent, so there are fewer of them than this.
+FREQUENT = 1000
+
+
+def join_by_key(rows: DataFrame, lookup: DataFrame, keys: list[str], total: int) -> DataFrame:
+    """Each of the ``total`` rows with the single ``lookup`` row of its ``keys``; rows without one go.
+
+    ``lookup`` says in ``n`` how many rows have the key.  Frequent keys, fewer
+    than ``FREQUENT`` whatever the size, are broadcast, so no task gathers
+    their rows; the others meet by a shuffle.  ``rows`` is read twice.
+    """
+    is_frequent = F.col("n") * FREQUENT > total
+    frequent = F.broadcast(lookup.where(is_frequent).drop("n"))
+    others = rows.join(frequent.select(*keys), keys, "left_anti")
+    return rows.join(frequent, keys).unionByName(others.join(lookup.where(~is_frequent).drop("n"), keys))
