@@ -9,6 +9,7 @@ from salesmart.llm.language_id import fit_languages, identify_languages
 from salesmart.llm.license_scan import read_notices, scan_licenses
 from salesmart.llm.mixing import mix_sources
 from salesmart.llm.near_duplicates import near_duplicate_groups
+from salesmart.llm.ngram_join import jaccard_groups
 from salesmart.llm.neighbour_graph import nearest_neighbours
 from salesmart.llm.pieces import decode_pieces, encode_texts, read_vocabulary
 from salesmart.llm.quality_rules import COUNTS, apply_quality_rules
@@ -62,6 +63,11 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicate_groups(_table(spark, folder, "documents"), words=4, percent=80)
 
 
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Group of every document by exact similarity of 85 percent, over shingles of four words."""
+    return jaccard_groups(_table(spark, folder, "documents"), words=4, percent=85)
+
+
 def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest embeddings of every hundredth one."""
     return nearest_neighbours(_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0, k=10)

@@ -6,7 +6,12 @@ only A to Z are lower-cased.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 #: Bytes hashed at a time; longer texts are cut at white space.
 SLICE_BYTES = 1 << 20
@@ -90,3 +95,23 @@ def shingle_set(text: str | None, words: int) -> np.ndarray:
         mixed = (mixed + hashed[offset : offset + n]) * _ODD
         mixed ^= mixed >> np.uint64(32)
     return np.unique(scramble(mixed))
+
+
+def similar_pairs(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) of ``doc`` whose full shingle sets share ``percent`` percent of their union."""
+
+    def similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        last, last_set = None, None
+        for batch in batches:
+            keep = np.zeros(len(batch), dtype=bool)
+            for i, (b, text_a, text_b) in enumerate(zip(batch["b"], batch["text_a"], batch["text_b"])):
+                if b != last:
+                    last, last_set = b, shingle_set(text_b, words)
+                own = shingle_set(text_a, words)
+                both = len(np.intersect1d(own, last_set, assume_unique=True))
+                keep[i] = 100 * both >= percent * (len(own) + len(last_set) - both)
+            yield batch.loc[keep, ["a", "b"]]
+
+    first = texts.select(F.col("doc").alias("a"), F.col("text").alias("text_a"))
+    second = texts.select(F.col("doc").alias("b"), F.col("text").alias("text_b"))
+    return pairs.join(first, "a").join(second, "b").mapInPandas(similar, "a bigint, b bigint")
