@@ -10,8 +10,8 @@ Then the shingles are compared by how many fall in each of ``PARTS`` ranges of
 hash values, which bounds what the sets can share (suffix filter).  What is left
 is verified once, on the full sets.
 
-Groups.  Equal sets are merged first.  Each text then meets the first text of
-its shingles, which joins nearly every group of copies without all its pairs.
+Groups.  Equal sets are merged first.  Each text then meets one text, the first
+that has most of its shingles, which joins nearly every group of copies without all its pairs.
 After that only texts of different groups meet, and for each shingle only
 those outside its largest group look for partners.
 """
@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.components import connected_components
@@ -30,10 +30,8 @@ from salesmart.llm.hot_keys import FREQUENT, join_by_key
 from salesmart.llm.shingles import scramble, shingle_set, similar_pairs
 from salesmart.sources.scratch import materialize, temporary_results
 
-FREQUENCY_BITS = 20
+FREQUENCY_BITS = 18
 PARTS = 16
-#: First texts of its shingles that each text is compared with before others.
-LEADERS = 3
 #: Sizes up to this are joined one by one, larger ones in steps of one percent.
 SINGLE_SIZES = 100
 _SET = ["n_shingles", "total", "check"]
@@ -107,6 +105,15 @@ def shingle_prefixes(texts: DataFrame, words: int, percent: int, merged: dict[tu
     return rows.mapInPandas(prefixes, "shingle bigint, left int, doc bigint, size int, check bigint")
 
 
+def shared_prefixes(prefixes: DataFrame, single: DataFrame) -> DataFrame:
+    """Of the texts in ``single``, the prefix shingles that more than one set has; others link nothing."""
+    with temporary_results(prefixes.sparkSession):
+        prefixes = materialize(prefixes, "prefixes")
+        shared = prefixes.groupBy("shingle").agg(F.min("check").alias("low"), F.max("check").alias("high")).where("low < high")
+        found = prefixes.drop("check").join(shared.select("shingle"), "shingle").join(single, "doc", "left_semi")
+        return materialize(found, "shared-prefixes", lasting=True)
+
+
 def _fits(percent: int, *sides: tuple[str, str]) -> Column:
     """Length and positional filter: what is left of both sets can still reach the similarity."""
     left, size = zip(*sides)
@@ -127,15 +134,15 @@ def pairs_between_groups(prefixes: DataFrame, groups: DataFrame, percent: int) -
     placed = prefixes.join(groups, "doc", "left").withColumn("component", F.coalesce("component", "doc"))
     held = placed.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("n"))
     held = held.groupBy("shingle").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count(F.lit(1)).alias("groups"))
-    least = F.ceil(F.col("size") * percent / 100)
-    most = F.floor(F.col("left").cast("long") * (100 + percent) / percent) - F.col("size")
-    partner = F.explode(F.sequence(_size_step(least), _size_step(most)))
-    open_ = placed.join(held.where("groups > 1").drop("groups"), "shingle").where(least <= most)
-    open_ = materialize(open_.withColumn("own", _size_step(F.col("size"))).withColumn("partner", partner), "open-prefixes")
-    side = lambda x, rows: rows.select("shingle", *(F.col(c).alias(f"{c}_{x}") for c in ("doc", "size", "left", "component", "own", "partner")))
-    a, b = side("a", open_.where("component != main")), side("b", open_)
-    met = a.join(b, (a["shingle"] == b["shingle"]) & (F.col("own_a") == F.col("partner_b")) & (F.col("partner_a") == F.col("own_b")))
-    met = met.where((F.col("component_a") != F.col("component_b")) & _fits(percent, ("left_a", "size_a"), ("left_b", "size_b")))
+    open_ = materialize(placed.join(held.where("groups > 1").drop("groups"), "shingle"), "open-prefixes")
+    side = lambda x, rows: rows.select("shingle", *(F.col(c).alias(f"{c}_{x}") for c in ("doc", "size", "left", "component")))
+    least = F.ceil(F.col("size_a") * percent / 100)
+    most = F.floor(F.col("left_a").cast("long") * (100 + percent) / percent) - F.col("size_a")
+    a = side("a", open_.where("component != main")).where(least <= most)
+    a = a.withColumn("step", F.explode(F.sequence(_size_step(least), _size_step(most))))
+    b = side("b", open_).withColumn("step", _size_step(F.col("size_b")))
+    met = a.join(b, ["shingle", "step"]).where("component_a != component_b")
+    met = met.where(_fits(percent, ("left_a", "size_a"), ("left_b", "size_b")))
     return met.select(F.greatest("doc_a", "doc_b").alias("a"), F.least("doc_a", "doc_b").alias("b")).distinct()
 
 
@@ -147,6 +154,12 @@ def _suffix_filter(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     return pairs.join(side("a"), "a").join(side("b"), "b").where(possible).select("a", "b").distinct()
 
 
+def _verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """The similar ones of stored pairs; only texts that occur in them are moved."""
+    named = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
+    return similar_pairs(pairs, materialize(texts.join(named, "doc", "left_semi"), "candidate-texts"), words, percent)
+
+
 def jaccard_groups(docs: DataFrame, words: int = 5, percent: int = 80, text: str = "text", key: str = "doc_id") -> DataFrame:
     """``key`` of every document with ``n_shingles`` and ``component_id``.
 
@@ -167,31 +180,25 @@ def jaccard_groups(docs: DataFrame, words: int = 5, percent: int = 80, text: str
         merged = {(r["total"], r["check"]): r["leader"] for r in leaders.where(F.col("n") * FREQUENT > total).collect()}
 
         single = members.where("doc = leader").select("doc").distinct()
-        prefixes = materialize(shingle_prefixes(texts, words, percent, merged), "prefixes")
-        # Shingles of one set alone link nothing.
-        shared = prefixes.groupBy("shingle").agg(F.min("check").alias("low"), F.max("check").alias("high")).where("low < high")
-        prefixes = prefixes.drop("check").join(shared.select("shingle"), "shingle").join(single, "doc", "left_semi")
-        prefixes = materialize(prefixes, "shared-prefixes")
+        prefixes = shared_prefixes(shingle_prefixes(texts, words, percent, merged), single)
 
         first = prefixes.groupBy("shingle").agg(F.min(F.struct("doc", "size", "left")).alias("first"))
         first = first.select("shingle", F.col("first.doc").alias("b"), F.col("first.size").alias("size_b"), F.col("first.left").alias("left_b"))
-        most = Window.partitionBy("a").orderBy(F.desc("agreed"), "b")
         nearest = (
             prefixes.join(first, "shingle")
             .where((F.col("doc") > F.col("b")) & _fits(percent, ("left", "size"), ("left_b", "size_b")))
             .groupBy(F.col("doc").alias("a"), "b")
             .agg(F.count(F.lit(1)).alias("agreed"))
-            .withColumn("place", F.row_number().over(most))
-            .where(F.col("place") <= LEADERS)
+            .groupBy("a")
+            .agg(F.max_by("b", F.struct("agreed", -F.col("b"))).alias("b"))
         )
         nearest = materialize(_suffix_filter(nearest, filled, percent), "first-pairs")
-        candidates = materialize(texts.join(prefixes.select("doc").distinct(), "doc", "left_semi"), "candidate-texts")
-        links = materialize(similar_pairs(nearest, candidates, words, percent), "first-links")
+        links = materialize(_verified(nearest, texts, words, percent), "first-links")
         groups = materialize(connected_components(links, "a", "b").withColumnRenamed("node", "doc"), "groups")
 
         rest = pairs_between_groups(prefixes, groups, percent).join(nearest, ["a", "b"], "left_anti")
         rest = materialize(_suffix_filter(rest, filled, percent), "other-pairs")
-        links = links.union(similar_pairs(rest, candidates, words, percent))
+        links = links.union(_verified(rest, texts, words, percent))
         repeated = members.groupBy("doc").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").select("doc")
         links = links.union(members.join(repeated, "doc").select(F.col("doc").alias("a"), F.col("leader").alias("b")))
         groups = connected_components(links, "a", "b").select(F.col("node").alias("leader"), "component")
