@@ -8,7 +8,8 @@ from it, so the result reflects what was actually stored.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import astuple
 from types import MappingProxyType
 
@@ -24,16 +25,16 @@ from salesmart.operators.filters import SliceFilter
 from salesmart.operators.keys import assign_surrogate_keys
 from salesmart.operators.pricing import as_new_sales, price_lines
 from salesmart.operators.star import parse_transactions
-from salesmart.plans import elt
+from salesmart.plans import elt, summary
 from salesmart.plans.backlog import backfill_seasons, load_exports
 from salesmart.plans.dashboard import build_page, page_rows, page_summary
-from salesmart.plans.extract import commit_cursor, rows_above, run_extract
+from salesmart.plans.extract import commit_cursor, rows_above, run_extract, stored_cursor
 from salesmart.plans.load import load_dim_product as _load_dim_product
 from salesmart.plans.load import load_dim_time as _load_dim_time
 from salesmart.plans.load import load_dim_vendor as _load_dim_vendor
 from salesmart.plans.load import load_star as _load_star
 from salesmart.plans.reports import memory_star
-from salesmart.plans.warehouse import STAR, Warehouse, new_root
+from salesmart.plans.warehouse import OPERATIONAL, STAR, Warehouse, new_root
 from salesmart.sources import read_raw
 from salesmart.sources.scratch import materialize
 from salesmart.sources.staging import read_csv_batches, write_csv_batch
@@ -234,12 +235,69 @@ def catch_up_cycles(spark: SparkSession, source_dir: str, per_cycle: int = 100_0
 
 
 def rebuild_star(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Run a cycle, then rebuild everything from the sources into a fresh warehouse."""
-    old = _warehouse(spark, "elt", source_dir, with_state=True)
+    """Run a cycle, then rebuild star, staging and cursor in place from the sources."""
+    wh = _warehouse(spark, "elt", source_dir, with_state=True)
+    sources = _sources(spark, source_dir)
+    elt.elt_cycle(wh, *sources)
+    elt.rebuild(wh, *sources)
+    return wh.star.fact_sales
+
+
+def load_star_two_writers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Two loads of the same tables that start together on an empty star; the star afterwards."""
+    wh = _warehouse(spark, "star")
+    sources = _sources(spark, source_dir)
+    with ThreadPoolExecutor(2) as writers:
+        for load in [writers.submit(_load_star, wh, *sources) for _ in range(2)]:
+            load.result()
+    return wh.star.fact_sales
+
+
+def _store_sizes(wh: Warehouse) -> dict[str, int]:
+    rows = {name: wh.count(name) for name in OPERATIONAL + STAR}
+    return rows | {"staging": read_csv_batches(wh.spark, wh.staging_root()).count(), "cursor": stored_cursor(wh)}
+
+
+def reset_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fill a store with all sales and run a cycle, then reset it; sizes before and after."""
+    wh = _warehouse(spark, "store")
     stands, menu, tx = _sources(spark, source_dir)
-    elt.elt_cycle(old, stands, menu, tx)
-    fresh, _ = elt.rebuild(spark, stands, menu, tx)
-    return fresh.star.fact_sales
+    elt.setup_database(wh, stands, menu)
+    wh.append("transactions", tx)
+    elt.elt_cycle(wh, stands, menu, tx)
+    before = _store_sizes(wh)
+    elt.reset_store(wh, stands, menu)
+    after = _store_sizes(wh)
+    return spark.createDataFrame([(area, n, after[area]) for area, n in before.items()], "area string, before bigint, after bigint")
+
+
+def _load_in_ranges(wh: Warehouse, sources: tuple[DataFrame, ...], loads: int, after_load: Callable[[], None] = lambda: None) -> None:
+    """Load the star in several runs, each with the next higher range of sale ids."""
+    stands, menu, tx = sources
+    low, high = tx.agg(F.min("transaction_id"), F.max("transaction_id")).first()
+    step = -(-((high or 0) - (low or 0) + 1) // loads)
+    for n in range(loads):
+        first = F.lit((low or 0) + n * step)
+        _load_star(wh, stands, menu, tx.where((F.col("transaction_id") >= first) & (F.col("transaction_id") < first + step)))
+        after_load()
+
+
+def compact_star(spark: SparkSession, source_dir: str, loads: int = 4) -> DataFrame:
+    """Fill a star in several loads and merge its files; every sale with its stand and product afterwards."""
+    wh = _warehouse(spark, "star")
+    _load_in_ranges(wh, _sources(spark, source_dir), loads)
+    elt.compact_star(wh)
+    sales = wh.read("fact_sales").join(wh.star.dim_vendor, "vendor_id", "left").join(wh.star.dim_product, "product_id", "left")
+    return sales.select(
+        "sale_id", "transaction_id", "timestamp", "vendor_id", "vendor_name", "product_id", "product_name", "price", "quantity", "amount"
+    )
+
+
+def season_to_date(spark: SparkSession, source_dir: str, loads: int = 4) -> DataFrame:
+    """Headline figures from 1 January to each day with sales, from the summary that every load keeps current."""
+    wh = _warehouse(spark, "star")
+    _load_in_ranges(wh, _sources(spark, source_dir), loads, lambda: summary.refresh_daily_summary(wh))
+    return summary.season_to_date(wh)
 
 
 def setup_database(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -251,20 +309,6 @@ def setup_database(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.createDataFrame(list(counts.items()), "table_name string, row_count bigint")
 
 
-def create_tables(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Create the operational and star tables in an empty store, twice; names and sizes afterwards.
-
-    Creation never touches a table that exists; ``source_dir`` is not read.
-    """
-    from salesmart.plans.warehouse import OPERATIONAL
-
-    wh = _warehouse(spark, "store")
-    wh.create(OPERATIONAL + STAR)
-    wh.create(OPERATIONAL + STAR)
-    rows = [(name, wh.count(name)) for name in OPERATIONAL + STAR]
-    return spark.createDataFrame(rows, "table_name string, row_count bigint")
-
-
 def seed_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
     """Seed the catalogs twice; the stored catalogs afterwards."""
     wh = _warehouse(spark, "store")

@@ -29,7 +29,8 @@ from salesmart.operators.star import (
     sale_instants,
 )
 from salesmart.plans.warehouse import STAR, Warehouse
-from salesmart.sources.scratch import materialize
+from salesmart.plans.writer import single_writer
+from salesmart.sources.scratch import materialize, temporary_results
 
 
 @dataclass(frozen=True)
@@ -126,17 +127,19 @@ def load_fact_sales(wh: Warehouse, parsed: DataFrame) -> tuple[int, int]:
     return int(clean_n), int(rejected_n)
 
 
-def load_star(wh: Warehouse, stands: DataFrame, menu: DataFrame, transactions: DataFrame) -> LoadResult:
+def load_star(wh: Warehouse, stands: DataFrame | None, menu: DataFrame | None, transactions: DataFrame) -> LoadResult:
     """Create missing star tables, then load vendors, products, times and sales in that order.
 
     ``transactions`` carries the raw sale columns and ``_arrival`` (or an
-    already parsed ``instant``).
+    already parsed ``instant``).  A catalog given as None has not changed since
+    the last load.  A load that finds another one at work waits for it.
     """
     require_checkpoint_dir(transactions)
-    wh.create(STAR + ["rejected_sales"])
     parsed = transactions if "instant" in transactions.columns else parse_transactions(transactions)
-    v = load_dim_vendor(wh, stands)
-    p = load_dim_product(wh, menu)
-    t = load_dim_time(wh, parsed)
-    f, r = load_fact_sales(wh, parsed)
+    with single_writer(wh), temporary_results(wh.spark):
+        wh.create(STAR + ["rejected_sales"])
+        v = load_dim_vendor(wh, stands) if stands is not None else 0
+        p = load_dim_product(wh, menu) if menu is not None else 0
+        t = load_dim_time(wh, parsed)
+        f, r = load_fact_sales(wh, parsed)
     return LoadResult(v, p, t, f, r)

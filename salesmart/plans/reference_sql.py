@@ -321,11 +321,6 @@ UNION ALL SELECT 'dim_time', 0
 UNION ALL SELECT 'fact_sales', 0
 """
 
-CREATE_TABLES_SQL = """
-SELECT table_name, 0 AS row_count FROM (VALUES ('vendors'), ('products'), ('transactions'), ('dim_vendor'),
-    ('dim_product'), ('dim_time'), ('fact_sales')) AS t(table_name)
-"""
-
 SEED_CATALOG_SQL = STAR_CTES + """
 SELECT 'vendor' AS kind, vendor_id AS id, vendor_name AS name, CAST(NULL AS DECIMAL(18,2)) AS price FROM dim_vendor
 UNION ALL SELECT 'product', product_id, product_name, price FROM dim_product
@@ -534,3 +529,33 @@ SELECT season, lines, appended, (SELECT max(transaction_id) FROM transactions) +
        appended AS sales_loaded, revenue, (SELECT count(*) FROM sales) + so_far AS fact_rows
 FROM added
 """
+
+COMPACT_STAR_SQL = STAR_CTES + """
+SELECT f.sale_id, f.transaction_id, t.timestamp, f.vendor_id, v.vendor_name, f.product_id, p.product_name, p.price, f.quantity, f.amount
+FROM fact_sales f JOIN dim_time t USING (time_id)
+LEFT JOIN dim_vendor v ON f.vendor_id = v.vendor_id LEFT JOIN dim_product p ON f.product_id = p.product_id
+"""
+
+RESET_STORE_SQL = STAR_CTES + """,
+sizes AS (
+    SELECT 'vendors' AS area, (SELECT COUNT(*) FROM dim_vendor) AS before, (SELECT COUNT(*) FROM dim_vendor) AS after
+    UNION ALL SELECT 'products', (SELECT COUNT(*) FROM dim_product), (SELECT COUNT(*) FROM dim_product)
+    UNION ALL SELECT 'transactions', (SELECT COUNT(*) FROM transactions), 0
+    UNION ALL SELECT 'dim_vendor', (SELECT COUNT(*) FROM dim_vendor), 0
+    UNION ALL SELECT 'dim_product', (SELECT COUNT(*) FROM dim_product), 0
+    UNION ALL SELECT 'dim_time', (SELECT COUNT(*) FROM dim_time), 0
+    UNION ALL SELECT 'fact_sales', (SELECT COUNT(*) FROM sales), 0
+    UNION ALL SELECT 'staging', (SELECT COUNT(*) FROM transactions WHERE transaction_id > 0), 0
+    UNION ALL SELECT 'cursor', (SELECT COALESCE(MAX(transaction_id), 0) FROM transactions), 0
+)
+SELECT * FROM sizes
+"""
+
+SEASON_TO_DATE_SQL = STAR_CTES + """,
+days AS (SELECT DISTINCT CAST(timestamp AS DATE) AS day FROM sales)
+SELECT d.day, CAST(COALESCE(SUM(s.amount), 0) AS DOUBLE) AS total_revenue, COUNT(*) AS total_transactions,
+       COALESCE(CAST(SUM(s.amount) AS DOUBLE) / NULLIF(COUNT(s.amount), 0), 0.0) AS average_ticket,
+       COUNT(DISTINCT s.vendor_id) AS active_vendors
+FROM days d JOIN sales s ON CAST(s.timestamp AS DATE) BETWEEN date_trunc('year', d.day) AND d.day
+GROUP BY d.day
+"""

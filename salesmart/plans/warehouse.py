@@ -7,15 +7,17 @@ Layout under one root folder::
     dim_time/sale_date=.../                  time dimension, partitioned by date
     fact_sales/sale_date=.../                sales fact (+ its instant), partitioned by date
     rejected_sales/                          ids whose first row has no usable time
+    daily_summary/                           headline figures per day, see ``summary``
     extract_state/                           cursor history, one row per extract run
     staging/<batch>/                         staged CSV batches
-    pending/<table>/after=<key>/             numbered rows of each load, kept to complete an interrupted append
+    pending/<table>/after=<key>/             numbered rows of a load, until they are appended
+    new/<table>/                             a rewritten table, until it takes the old one's place
 
 Parquet has no multi-table transaction and no MERGE, so every load is an
 anti-join on the table key followed by an append, dimensions first and the
 fact last.  A crash therefore leaves at worst dimension rows without facts or
 part of the fact, and rerunning the load completes it without duplicates.  One
-writer per warehouse is assumed.
+load writes at a time (see ``writer``).
 """
 
 from __future__ import annotations
@@ -30,7 +32,7 @@ from pyspark.sql.types import StructType
 
 from salesmart import schemas
 from salesmart.sources.scratch import materialize
-from salesmart.sources.staging import new_attempt, read_committed_parquet
+from salesmart.sources.folders import hadoop_path, move, path_exists, set_aside
 
 TABLES: dict[str, StructType] = {
     "vendors": schemas.VENDORS,
@@ -43,6 +45,7 @@ TABLES: dict[str, StructType] = {
     "rejected_sales": schemas.REJECTED_SALES,
     "extract_state": schemas.EXTRACT_STATE,
     "quarantine": schemas.QUARANTINE,
+    "daily_summary": schemas.DAILY_SUMMARY,
 }
 PARTITIONS: dict[str, list[str]] = {"dim_time": ["sale_date"], "fact_sales": ["sale_date"]}
 OPERATIONAL = ["vendors", "products", "transactions"]
@@ -76,14 +79,26 @@ class Warehouse:
     def staging_root(self) -> str:
         return self.path("staging")
 
-    def _hadoop_path(self, name: str):
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-
     def exists(self, name: str) -> bool:
-        p, fs = self._hadoop_path(name)
-        return bool(fs.exists(p))
+        """Whether there is such a folder; completes a replacement that stopped half way."""
+        if path_exists(self.spark, self.path(name)):
+            return True
+        new = f"new/{name}"
+        if not path_exists(self.spark, self.path(f"{new}/_SUCCESS")):
+            return False
+        return move(self.spark, self.path(new), self.path(name)) or path_exists(self.spark, self.path(name))
+
+    def clear(self, name: str) -> None:
+        """Start a table or folder anew; what it held is set aside."""
+        set_aside(self.spark, self.path(f"new/{name}"))
+        set_aside(self.spark, self.path(name))
+
+    def replace(self, name: str, rows: DataFrame) -> None:
+        """Put ``rows`` in a table's place.  A complete table can be read at any moment."""
+        set_aside(self.spark, self.path(f"new/{name}"))
+        self._write(rows, name, f"new/{name}")
+        set_aside(self.spark, self.path(name))
+        self.exists(name)
 
     def create(self, names: list[str]) -> list[str]:
         """Create each missing table empty; existing tables keep their rows.  Returns the created names."""
@@ -92,49 +107,55 @@ class Warehouse:
             if self.exists(name):
                 continue
             # An empty folder is an empty table: every read declares the schema.
-            p, fs = self._hadoop_path(name)
+            p, fs = hadoop_path(self.spark, self.path(name))
             fs.mkdirs(p)
             created.append(name)
         return created
 
     def read(self, name: str) -> DataFrame:
         schema = TABLES[name]
+        self.exists(name)
         return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.fieldNames())
 
     def append(self, name: str, rows: DataFrame) -> None:
+        self._write(rows, name, name)
+
+    def _write(self, rows: DataFrame, name: str, folder: str) -> None:
+        """Append ``rows`` to ``folder`` in the layout of table ``name``."""
         schema = TABLES[name]
         out = rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
         writer = out.write.mode("append")
         if name in PARTITIONS:
             out = out.sortWithinPartitions(*PARTITIONS[name], schema.fieldNames()[0])
             writer = out.write.mode("append").partitionBy(*PARTITIONS[name])
-        writer.parquet(self.path(name))
+        writer.parquet(self.path(folder))
 
     def append_numbered(self, name: str, rows: DataFrame, start: int) -> None:
         """Append rows whose keys follow ``start`` without a gap, in a way that a crash cannot renumber.
 
-        The rows are stored under ``pending`` first; ``finish_append`` completes
-        an append that was interrupted.
+        The rows are stored under ``pending`` until they are appended;
+        ``finish_append`` completes an append that was interrupted.
         """
         schema = TABLES[name]
-        folder = f"{self.path('pending')}/{name}/after={start:019d}"
-        rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).write.parquet(new_attempt(folder))
-        self.append(name, read_committed_parquet(self.spark, folder, schema))
+        folder = self.path(f"pending/{name}/after={start}")
+        set_aside(self.spark, folder)
+        rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).write.parquet(folder)
+        self.append(name, self.spark.read.schema(schema).parquet(folder))
+        # Written by this call, and appended by now.
+        path, fs = hadoop_path(self.spark, folder)
+        fs.delete(path, True)
 
     def finish_append(self, name: str, key: str) -> None:
-        """Append what an interrupted ``append_numbered`` left out; only the newest one can be incomplete."""
-        if not self.exists(f"pending/{name}"):
-            return
-        top, fs = self._hadoop_path(f"pending/{name}")
-        newest = max((status.getPath() for status in fs.listStatus(top)), key=lambda p: p.getName(), default=None)
-        if newest is None:
+        """Append what an interrupted ``append_numbered`` left out."""
+        folder = self.path(f"pending/{name}")
+        if not path_exists(self.spark, folder):
             return
-        start = int(newest.getName().split("=", 1)[1])
-        pending = read_committed_parquet(self.spark, newest.toString(), TABLES[name])
-        n = pending.count()
-        stored = self.read(name).where(F.col(key).between(start + 1, start + n))
-        if stored.count() < n:
-            self.append(name, materialize(pending.join(stored.select(key), key, "left_anti"), "unfinished"))
+        pending = self.spark.read.schema(TABLES[name]).option("recursiveFileLookup", "true").parquet(folder)
+        low, high = pending.agg(F.min(key), F.max(key)).first()
+        if low is not None:
+            stored = self.read(name).where(F.col(key).between(low, high)).select(key)
+            self.append(name, materialize(pending.join(stored, key, "left_anti"), "unfinished"))
+        set_aside(self.spark, folder)
 
     def max_key(self, name: str, key: str, unique: bool = True) -> int:
         """The largest stored key (0 for an empty table).

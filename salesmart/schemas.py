@@ -8,6 +8,7 @@ sums are exact and do not depend on how the data is partitioned.
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    BinaryType,
     DateType,
     DecimalType,
     DoubleType,
@@ -85,6 +86,17 @@ DIM_TIME_STORED = StructType(DIM_TIME.fields + [StructField("sale_date", DateTyp
 # Sales that never enter the star, with the reason (null or unparseable time).
 REJECTED_SALES = _schema(("transaction_id", LongType()), ("reason", StringType()), ("rows", LongType()))
 
+# Partial headline figures: one line per refresh, day and range of vendor ids, whose active ones are a bitmap.
+DAILY_SUMMARY = _schema(
+    ("sale_date", DateType()),
+    ("vendor_range", LongType()),
+    ("revenue", DecimalType(38, 2)),
+    ("sales", LongType()),
+    ("amounts", LongType()),
+    ("vendors", BinaryType()),
+    ("last_sale_id", LongType()),
+)
+
 # Staging lines that are neither a header nor a well-formed sale.
 QUARANTINE = _schema(
     ("file_name", StringType()), ("line_no", IntegerType()), ("line", StringType()), ("reason", StringType())

@@ -29,15 +29,17 @@ def export_folder(spark, **tables) -> str:
 
 def golden_folder(spark) -> str:
     """Five vendors, five products and thirty sales about a second apart on one day."""
-    triples = (
-        "3/3/4 1/3/1 2/5/4 5/3/4 3/2/4 2/2/2 2/3/3 4/4/5 3/2/3 5/5/1 "
-        "5/2/2 5/2/1 4/2/2 4/3/1 4/4/5 3/2/4 1/3/1 1/4/3 2/3/2 5/4/2 "
-        "1/5/3 1/5/1 4/3/1 4/4/4 3/2/5 2/2/2 1/4/5 5/1/2 5/5/5 4/5/2"
-    ).split()
+    # Vendor, product and quantity of each sale.
+    sales = [
+        (3, 3, 4), (1, 3, 1), (2, 5, 4), (5, 3, 4), (3, 2, 4), (2, 2, 2),
+        (2, 3, 3), (4, 4, 5), (3, 2, 3), (5, 5, 1), (5, 2, 2), (5, 2, 1),
+        (4, 2, 2), (4, 3, 1), (4, 4, 5), (3, 2, 4), (1, 3, 1), (1, 4, 3),
+        (2, 3, 2), (5, 4, 2), (1, 5, 3), (1, 5, 1), (4, 3, 1), (4, 4, 4),
+        (3, 2, 5), (2, 2, 2), (1, 4, 5), (5, 1, 2), (5, 5, 5), (4, 5, 2),
+    ]
     prices = {1: 5.0, 2: 8.0, 3: 4.0, 4: 6.5, 5: 7.0}
     tx = []
-    for i, t in enumerate(triples, start=1):
-        v, p, q = (int(x) for x in t.split("/"))
+    for i, (v, p, q) in enumerate(sales, start=1):
         micro = 944129 + i * 1000
         ts = f"2026-05-11T17:54:{20 + i:02d}.{micro % 1_000_000:06d}"
         tx.append((i, ts, v, p, q, q * prices[p]))

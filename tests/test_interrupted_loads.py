@@ -57,7 +57,7 @@ def test_second_load_dedupes_only_new_sales(spark, monkeypatch):
     _load(wh, old)
     written = {}
     store = load.materialize
-    monkeypatch.setattr(load, "materialize", lambda df, label="step": written.setdefault(label, store(df, label)))
+    monkeypatch.setattr(load, "materialize", lambda df, label="step": written.setdefault(label, store(df, label, lasting=True)))
     assert _load(wh, new).fact_sales == 19
     assert written["fresh-sales"].count() == 19
     assert [r.sale_id for r in wh.read("fact_sales").orderBy("transaction_id").collect()] == list(range(1, 120))

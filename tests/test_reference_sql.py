@@ -43,6 +43,10 @@ CASES = {
     "load_fact_sales": (jobs.load_fact_sales, SQL.LOAD_FACT_SALES_SQL),
     "load_star": (jobs.load_star, SQL.LOAD_STAR_SQL),
     "rebuild_star": (jobs.rebuild_star, SQL.LOAD_FACT_SALES_SQL),
+    "load_star_two_writers": (jobs.load_star_two_writers, SQL.LOAD_FACT_SALES_SQL),
+    "reset_store": (jobs.reset_store, SQL.RESET_STORE_SQL),
+    "compact_star": (jobs.compact_star, SQL.COMPACT_STAR_SQL),
+    "season_to_date": (jobs.season_to_date, SQL.SEASON_TO_DATE_SQL),
     "star_integrity": (jobs.star_integrity, SQL.STAR_INTEGRITY_SQL),
     "rejected_sales": (jobs.rejected_sales, SQL.REJECTED_SALES_SQL),
     "normalize_timestamps": (jobs.normalize_timestamps, SQL.NORMALIZE_TIMESTAMPS_SQL),
@@ -60,7 +64,6 @@ CASES = {
     "cursor_history": (jobs.cursor_history, SQL.CURSOR_HISTORY_SQL),
     "setup_database": (jobs.setup_database, SQL.SETUP_DATABASE_SQL),
     "seed_catalog": (jobs.seed_catalog, SQL.SEED_CATALOG_SQL),
-    "create_tables": (jobs.create_tables, SQL.CREATE_TABLES_SQL),
     "labelled_report": (jobs.labelled_report, SQL.LABELLED_RECENT_SALES_SQL),
     "price_sale_lines": (jobs.price_sale_lines, SQL.PRICE_SALE_LINES_SQL),
     "sale_generator": (jobs.sale_generator, SQL.SALE_GENERATOR_SQL),

@@ -94,20 +94,21 @@ def test_csv_batch_round_trip_keeps_text_and_microseconds(spark):
         assert fh.readline().strip() == "transaction_id,timestamp,vendor_id,product_id,quantity,amount"
 
 
-def test_retried_batch_is_read_once_and_partial_attempts_are_ignored(spark):
+def test_retried_batch_is_staged_once_for_any_reader(spark):
     rows = [(1, "2025-08-30T10:00:00", 1, 1, 1, 1.0), (2, "2025-08-30T10:00:01", 1, 1, 1, 2.0)]
     df = spark.createDataFrame(rows, "transaction_id bigint, timestamp string, vendor_id bigint, product_id bigint, quantity int, amount double")
     root = tempfile.mkdtemp(prefix="salesmart-stage-")
     write_csv_batch(df, os.path.join(root, "batch_from=0"))
     write_csv_batch(df, os.path.join(root, "batch_from=0"))
-    write_csv_batch(df.where("transaction_id = 2"), os.path.join(root, "batch_from=1"))
-    unfinished = os.path.join(root, "batch_from=1", "attempt=999999999999999-zzzzzzzz")
-    # A write that broke off leaves its task folder behind.
-    os.makedirs(os.path.join(unfinished, "_temporary"))
+    # A write that broke off leaves only its task folder behind.
+    unfinished = os.path.join(root, "batch_from=1", "_temporary", "0")
+    os.makedirs(unfinished)
     with open(os.path.join(unfinished, "part-0.csv"), "w") as fh:
         fh.write("transaction_id,timestamp,vendor_id,product_id,quantity,amount\n9,x,1,1,1,1.0\n")
-    ids = sorted(r.transaction_id for r in read_csv_batches(spark, root).collect())
-    assert ids == [1, 2, 2]
+    assert sorted(r.transaction_id for r in read_csv_batches(spark, root).collect()) == [1, 2]
+    write_csv_batch(df.where("transaction_id = 2"), os.path.join(root, "batch_from=1"))
+    assert sorted(r.transaction_id for r in read_csv_batches(spark, root).collect()) == [1, 2, 2]
+    assert sorted(r[0] for r in spark.read.option("header", True).csv(root).collect()) == ["1", "2", "2"]
 
 
 def test_staged_folder_lines_reader(spark):
