@@ -22,7 +22,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.hot_keys import join_by_key
+from salesmart.llm.joins import join_by_key
 from salesmart.operators.keys import numbered_with_count
 from salesmart.sources.scratch import materialize, temporary_results
 

@@ -28,8 +28,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.llm.components import connected_components
-from salesmart.llm.shingles import scramble, shingle_set
-from salesmart.sources.scratch import materialize
+from salesmart.llm.joins import join_by_key, rows_with
+from salesmart.llm.ngram_join import pairs_between_groups
+from salesmart.llm.shingles import scramble, shingle_set, similar_pairs
+from salesmart.sources.scratch import materialize, temporary_results
 
 BANDS = 40
 BAND_ROWS = 6
@@ -84,33 +86,10 @@ def _sketched(words: int):
     return sketches
 
 
-def _confirm(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose full shingle sets reach the similarity."""
+def _rarest_shingles(open_texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """The rarest shingles of each text, as many as a similar one may lack, and one more.
 
-    def similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last, last_set = None, None
-        for batch in batches:
-            keep = np.zeros(len(batch), dtype=bool)
-            for i, (b, text_a, text_b) in enumerate(zip(batch["b"], batch["text_a"], batch["text_b"])):
-                if b != last:
-                    last, last_set = b, shingle_set(text_b, words)
-                own = shingle_set(text_a, words)
-                both = len(np.intersect1d(own, last_set, assume_unique=True))
-                keep[i] = 100 * both >= percent * (len(own) + len(last_set) - both)
-            yield batch.loc[keep, ["a", "b"]]
-
-    first = texts.select(F.col("doc").alias("a"), F.col("text").alias("text_a"))
-    second = texts.select(F.col("doc").alias("b"), F.col("text").alias("text_b"))
-    return pairs.join(first, "a").join(second, "b").mapInPandas(similar, "a bigint, b bigint")
-
-
-def _rarest_shared(open_texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Pairs (``a`` > ``b``) of texts in different components that can reach the similarity.
-
-    With shingles ordered from rare to frequent, two sets of sufficient
-    similarity share one among the first ``n - ceil(percent% of n) + 1`` of
-    each, with enough shingles left behind it in both; pairs that merely share
-    frequent passages, or that differ in too many rare ones, never meet.
+    ``left`` counts the shingles from that one on; those of a single text are left out.
     """
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -118,25 +97,17 @@ def _rarest_shared(open_texts: DataFrame, words: int, percent: int) -> DataFrame
             shingles = [shingle_set(t, words).astype(np.int64) for t in batch["text"]]
             yield batch.drop(columns="text").assign(shingles=shingles)
 
-    columns = "doc bigint, n_shingles bigint, component bigint"
-    found = open_texts.select("doc", "n_shingles", "component", "text").mapInPandas(sets, f"{columns}, shingles array<bigint>")
-    found = materialize(found, "open-sets").select("doc", "n_shingles", "component", F.explode("shingles").alias("shingle"))
+    found = open_texts.select("doc", "n_shingles", "text").mapInPandas(sets, "doc bigint, n_shingles bigint, shingles array<bigint>")
+    found = materialize(found, "open-sets").select("doc", "n_shingles", F.explode("shingles").alias("shingle"))
     frequency = found.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
     rarest = Window.partitionBy("doc").orderBy(F.coalesce("texts", F.lit(1)), "shingle")
     needed = F.ceil(F.col("n_shingles") * F.lit(percent) / 100)
-    first = (
+    return (
         found.join(frequency, "shingle", "left")
         .withColumn("place", F.row_number().over(rarest))
         .where((F.col("place") <= F.col("n_shingles") - needed + 1) & F.col("texts").isNotNull())
-        .select("shingle", "doc", "n_shingles", "component", (F.col("n_shingles") - F.col("place") + 1).alias("left"))
+        .select("shingle", "doc", F.col("n_shingles").alias("size"), (F.col("n_shingles") - F.col("place") + 1).alias("left"))
     )
-    first = materialize(first, "rare-shingles")
-    a = first.toDF("shingle", "a", "size_a", "group_a", "left_a")
-    b = first.toDF("shingle", "b", "size_b", "group_b", "left_b")
-    # From their first shared shingle on, the sets must have enough left to reach the similarity.
-    enough = (100 + percent) * F.least("left_a", "left_b") >= percent * (F.col("size_a") + F.col("size_b"))
-    met = a.join(b, (a["shingle"] == b["shingle"]) & (F.col("a") > F.col("b")) & (F.col("group_a") != F.col("group_b")) & enough)
-    return met.select("a", "b").distinct()
 
 
 def near_duplicate_groups(
@@ -152,6 +123,16 @@ def near_duplicate_groups(
     as copies of one document.
     """
     texts = docs.select(F.col(f"`{key}`").cast("long").alias("doc"), F.col(f"`{text}`").alias("text"))
+    with temporary_results(docs.sparkSession):
+        found = materialize(_grouped(texts, words, percent), "near-duplicate-groups", lasting=True)
+    component = F.coalesce("component", "leader", "doc")
+    return found.select(
+        F.col("doc").alias(key), "n_shingles", component.alias("component_id"), (F.col("doc") == component).alias("kept")
+    )
+
+
+def _grouped(texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """``doc``, ``n_shingles``, ``leader`` of equal sets and ``component`` of linked ones."""
     sketches = materialize(
         texts.mapInPandas(
             _sketched(words), "doc bigint, n_shingles bigint, total bigint, check bigint, bands array<bigint>"
@@ -159,15 +140,19 @@ def near_duplicate_groups(
         "sketches",
     )
     same_set = ["n_shingles", "total", "check"]
-    leaders = sketches.where("n_shingles > 0").groupBy(*same_set).agg(F.min("doc").alias("leader"))
-    members = materialize(sketches.drop("bands").join(leaders, same_set, "left"), "set-leaders")
+    sets = sketches.drop("bands")
+    filled = sets.where("n_shingles > 0")
+    leaders = materialize(filled.groupBy(*same_set).agg(F.min("doc").alias("leader"), F.count(F.lit(1)).alias("n")), "leaders")
+    blank = sets.where("n_shingles = 0").withColumn("leader", F.lit(None).cast("long"))
+    members = join_by_key(filled, leaders, same_set, filled.count()).unionByName(blank)
+    members = materialize(members, "set-leaders")
 
     # Band keys of one text per distinct set; keys that only one text has are dropped.
     single = members.where("doc = leader").select("doc").distinct()
     banded = sketches.join(single, "doc", "left_semi").select("doc", "n_shingles", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
     banded = materialize(banded.join(shared.drop("last"), "band"), "bands")
-    texts = materialize(texts.join(banded.select("doc").distinct(), "doc", "left_semi"), "candidate-texts")
+    texts = materialize(rows_with(texts, materialize(banded.select("doc").distinct(), "candidates"), "doc"), "candidate-texts")
 
     most = Window.partitionBy("a").orderBy(F.desc("agreed"), "b")
     best = (
@@ -179,20 +164,17 @@ def near_duplicate_groups(
         .select("a", "b")
     )
     best = materialize(best, "leader-pairs")
-    links = materialize(_confirm(best, texts, words, percent), "leader-links")
+    links = materialize(similar_pairs(best, texts, words, percent), "leader-links")
 
     groups = materialize(connected_components(links, "a", "b"), "groups").withColumnRenamed("node", "doc")
     placed = banded.join(groups, "doc", "left").select(
         "band", "doc", "n_shingles", F.coalesce("component", "doc").alias("component")
     )
     divided = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    open_docs = placed.join(divided.where("low < high").select("band"), "band").drop("band").distinct()
-    rest = _rarest_shared(texts.join(open_docs, "doc"), words, percent).join(best, ["a", "b"], "left_anti")
-    more = materialize(_confirm(materialize(rest, "rest-pairs"), texts, words, percent), "rest-links")
+    open_docs = placed.join(divided.where("low < high").select("band"), "band").select("doc", "n_shingles").distinct()
+    prefixes = materialize(_rarest_shingles(texts.join(open_docs, "doc"), words, percent), "rare-shingles")
+    rest = pairs_between_groups(prefixes, groups, percent).join(best, ["a", "b"], "left_anti")
+    more = materialize(similar_pairs(materialize(rest, "rest-pairs"), texts, words, percent), "rest-links")
     groups = connected_components(links.union(more), "a", "b")
 
-    found = members.join(groups.select(F.col("node").alias("leader"), "component"), "leader", "left")
-    component = F.coalesce("component", "leader", "doc")
-    return found.select(
-        F.col("doc").alias(key), "n_shingles", component.alias("component_id"), (F.col("doc") == component).alias("kept")
-    )
+    return members.join(groups.select(F.col("node").alias("leader"), "component"), "leader", "left")

@@ -26,14 +26,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.components import connected_components
-from salesmart.llm.hot_keys import FREQUENT, join_by_key
+from salesmart.llm.joins import FREQUENT, join_by_key, rows_with
 from salesmart.llm.shingles import scramble, shingle_set, similar_pairs
 from salesmart.sources.scratch import materialize, temporary_results
 
 FREQUENCY_BITS = 18
-PARTS = 16
-#: Sizes up to this are joined one by one, larger ones in steps of one percent.
-SINGLE_SIZES = 100
+PARTS = 32
+#: Sizes up to this are joined one by one, larger ones in steps of five percent.
+SINGLE_SIZES = 20
 _SET = ["n_shingles", "total", "check"]
 
 
@@ -50,7 +50,7 @@ def _measured(words: int):
             rows = []
             for doc, text in zip(batch["doc"], batch["text"]):
                 shingles = shingle_set(text, words)
-                parts = np.bincount((shingles >> np.uint64(60)).astype(np.int64), minlength=PARTS).astype(np.int32)
+                parts = np.bincount((shingles >> np.uint64(59)).astype(np.int64), minlength=PARTS).astype(np.int32)
                 rows.append((doc, len(shingles), *set_identity(shingles), parts))
             yield pd.DataFrame(rows, columns=["doc", *_SET, "parts"]).astype({"doc": "Int64"})
 
@@ -121,7 +121,7 @@ def _fits(percent: int, *sides: tuple[str, str]) -> Column:
 
 
 def _size_step(size: Column) -> Column:
-    steps = SINGLE_SIZES + F.floor(F.log(size / SINGLE_SIZES) / F.log(F.lit(1.01)))
+    steps = SINGLE_SIZES + F.floor(F.log(size / SINGLE_SIZES) / F.log(F.lit(1.05)))
     return F.when(size <= SINGLE_SIZES, size).otherwise(steps).cast("int")
 
 
@@ -156,8 +156,8 @@ def _suffix_filter(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame
 
 def _verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The similar ones of stored pairs; only texts that occur in them are moved."""
-    named = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
-    return similar_pairs(pairs, materialize(texts.join(named, "doc", "left_semi"), "candidate-texts"), words, percent)
+    named = materialize(pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct(), "candidates")
+    return similar_pairs(pairs, materialize(rows_with(texts, named, "doc"), "candidate-texts"), words, percent)
 
 
 def jaccard_groups(docs: DataFrame, words: int = 5, percent: int = 80, text: str = "text", key: str = "doc_id") -> DataFrame:
