@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.llm.joins import rows_with, rows_without
 from salesmart.llm.language_id import UNDETERMINED, fit_languages, identify_languages
 from salesmart.llm.mixing import mix_sources
 from salesmart.llm.near_duplicates import near_duplicate_groups
@@ -36,16 +37,14 @@ def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of every group of near duplicates; of rows that repeat its id, one stays.
 
-    Ids are stored before they meet the texts, so Spark knows their size.  Only
-    texts of repeated ids are compared by id.  Rows without an id are left out.
+    Only texts that may have to go are compared by id.  Rows without an id are left out.
     """
-    kept = near_duplicate_groups(docs).where("kept").groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows"))
-    kept = materialize(kept, "kept-ids")
-    repeated = materialize(kept.where("rows > 1").select("doc_id"), "repeated-ids")
-    rows = docs.select(*DOCUMENT)
-    single = rows.join(kept.where("rows = 1"), "doc_id", "left_semi")
-    first = rows.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return single.unionByName(first).select(*DOCUMENT)
+    groups = near_duplicate_groups(docs).where("doc_id is not null")
+    rows = docs.select(*DOCUMENT).where("doc_id is not null")
+    ids = groups.groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count(F.lit(1)).alias("rows"))
+    ids = materialize(ids.where("not kept or rows > 1"), "copies")
+    repeated = rows_with(rows, materialize(ids.where("kept").select("doc_id"), "repeated-ids"), "doc_id").dropDuplicates(["doc_id"])
+    return rows_without(rows, ids.select("doc_id"), "doc_id").unionByName(repeated)
 
 
 def weighted_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
