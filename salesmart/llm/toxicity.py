@@ -18,8 +18,9 @@ from __future__ import annotations
 import functools
 import math
 import re
+import uuid
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -46,13 +47,13 @@ LEAST_SIGNIFICANCE = 27.0
 #: Words whose evidence a worker remembers at a time.
 REMEMBERED_WORDS = 500_000
 _EDGES = " \t.,;:!?\"'()[]{}<>|*#%&$-_~/\\"
-_SPACED = re.compile(r"(?<!\S)(?:\w[ .\-_*~]){3,}\w(?![^\s.,;:!?])")
+_SPACED = re.compile(r"(?<!\S)(?:\w[ .\-_*~]){2,}\w(?![^\s.,;:!?])")
 #: Marks at the ends that never stand for a letter, and brackets, which rarely do there.
 _PLAIN_EDGES = "".join(c for c in _EDGES if c not in LOOKALIKES or c == "(")
 #: Numbers, amounts and dates: without a letter or further marks they are what they seem.
 _NUMBER = re.compile(r"[$€#+]?\d[\d.,:/\-]*[$€%+!*]?")
-#: Fewest and most letters of a word that is spelled out.
-SPELLED_LETTERS = (4, 24)
+#: Letters of a spelled-out word from which words are learned; any length is found.
+LEARNED_LETTERS = 24
 #: Runs of equal characters decoded at a time, and those that the next part repeats.
 PART_RUNS = 240
 SHARED_RUNS = 40
@@ -159,26 +160,45 @@ class Evidence(dict):
     def __init__(self, restorer: Restorer, evidence: dict[str, float]):
         super().__init__()
         self.restorer, self.evidence = restorer, evidence
+        # A longer stretch of letters only repeats what its beginnings give.
+        self.longest = max([PREFIXES[-1] + 1, *map(len, evidence)])
 
     def __missing__(self, word: str) -> float:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
         known = self.evidence
-        found = self[word] = max((known.get(f, 0.0) for f in clean_features(word, self.restorer)), default=0.0)
+        features = clean_features(word, self.restorer, self.longest)
+        found = self[word] = max((known.get(f, 0.0) for f in features), default=0.0)
         return found
 
 
-def spelled_words(letters: str) -> Iterator[str]:
-    """Every stretch of letters spelled out one by one that may be a word, as any gap may be a word break."""
-    for start in range(len(letters)):
-        for end in range(start + SPELLED_LETTERS[0], min(len(letters), start + SPELLED_LETTERS[1]) + 1):
-            yield letters[start:end]
+#: What a Python worker remembers between tasks, by the model that it belongs to.
+_workers: dict[str, object] = {}
 
 
-def clean_words(word: str, restorer: Restorer) -> set[str]:
+def _remembered(model: str, make: Callable[[], object]) -> object:
+    if model not in _workers:
+        _workers.clear()
+        _workers[model] = make()
+    return _workers[model]
+
+
+def spelled_words(letters: str, longest: int) -> Iterator[str]:
+    """Every stretch of letters spelled out one by one that may be a word, as any gap may be a word break.
+
+    Repeated letters count once and stay together.
+    """
+    runs = [m.span() for m in re.finditer(r"(.)\1*", letters)]
+    for i, (start, _) in enumerate(runs):
+        for _, end in runs[i : i + longest]:
+            if end - start > 1:
+                yield letters[start:end]
+
+
+def clean_words(word: str, restorer: Restorer, longest: int = LEARNED_LETTERS) -> set[str]:
     """The word without marks at its ends, and what it reads as when restored, with those marks and without."""
     if _SPACED.fullmatch(word):
-        stretches = (w for w in spelled_words(word[::2]) if not _NUMBER.fullmatch(w))
+        stretches = (w for w in spelled_words(word[::2], longest) if not _NUMBER.fullmatch(w))
         return {clean for w in stretches for clean in restorer.restore(w)}
     core = word.strip(_EDGES)
     found = {core}
@@ -194,9 +214,9 @@ def word_features(word: str) -> list[str]:
     return [word, *(word[:n] + "-" for n in PREFIXES if len(word) > n)] if word else []
 
 
-def clean_features(word: str, restorer: Restorer) -> set[str]:
+def clean_features(word: str, restorer: Restorer, longest: int = LEARNED_LETTERS) -> set[str]:
     """Features of all clean readings of a word."""
-    return {f for clean in clean_words(word, restorer) for f in word_features(clean)}
+    return {f for clean in clean_words(word, restorer, longest) for f in word_features(clean)}
 
 
 def split_words(text: str) -> set[str]:
@@ -212,14 +232,19 @@ def total_evidence(found: Iterable[float]) -> float:
 
     Many words of weak evidence, as long texts have them, do not add up to a strong one.
     """
-    strongest = sorted((e for e in found if e), reverse=True)[:8]
-    return sum(e / 3**i for i, e in enumerate(strongest))
+    total = 0.0
+    for e in sorted(e for e in found if e):
+        total = e + total / 3
+    return total
 
 
-def _feature_counts(tables: tuple[np.ndarray, np.ndarray], wanted: set[str] | None):
+def _feature_counts(tables: tuple[np.ndarray, np.ndarray], wanted: set[str] | None, model: str):
+    def remember() -> Callable[[str], set[str]]:
+        restorer = Restorer(*tables)
+        return functools.lru_cache(REMEMBERED_WORDS // 5)(lambda word: clean_features(word, restorer))
+
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        restorer, totals = Restorer(*tables), Counter()
-        features = functools.lru_cache(REMEMBERED_WORDS // 5)(lambda word: clean_features(word, restorer))
+        features, totals = _remembered(model, remember), Counter()
         for batch in batches:
             for text in batch["text"]:
                 found = {f for word in split_words(text) for f in features(word)}
@@ -271,9 +296,11 @@ def fit_toxicity(
     if not n_toxic or not n_clean:
         return ToxicityModel(*tables, {}, -4.0)
 
+    model = uuid.uuid4().hex
+
     def counted(label: bool, wanted: set[str] | None) -> DataFrame:
         chosen = sample.where(F.col("toxic") == label).select("text")
-        found = chosen.mapInPandas(_feature_counts(tables, wanted), "feature string, n bigint")
+        found = chosen.mapInPandas(_feature_counts(tables, wanted, model), "feature string, n bigint")
         return found.groupBy("feature").agg(F.sum("n").alias("n"))
 
     in_toxic = {r["feature"]: r["n"] for r in counted(True, None).where("n > 2").collect()}
@@ -295,12 +322,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", th
     The score depends on the text alone; null, empty and blank texts get the
     score of a text without evidence.  Existing columns of those names are replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared, name = docs.sparkSession.sparkContext.broadcast(model), uuid.uuid4().hex
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         known = shared.value
-        evidence = Evidence(Restorer(known.pairs, known.triples), known.evidence)
+        evidence = _remembered(name, lambda: Evidence(Restorer(known.pairs, known.triples), known.evidence))
         for texts in batches:
             totals = [total_evidence(map(evidence.__getitem__, split_words(t))) if t else 0.0 for t in texts]
             yield pd.Series([1 / (1 + math.exp(-min(known.base + total, 30.0))) for total in totals], dtype="float64")

@@ -255,10 +255,10 @@ def test_disguised_insults_are_found(spark):
     assert [r.predicted for r in scored] == [1, 1, 1, 0, 0, 0]
     hidden = [
         "an ssttuuppiidd or", "the " + "s" * 20 + "tup" + "i" * 30 + "d an", "an @$$ or", "an a$$ or", "such a s t u p i d idea", "y o u i d i o t",
-        "455 or $4.55", "such a t a n d i o", "the an " + "0a" * 100_000,
+        "the a s s or", "455 or $4.55", "such a t a n d i o", "the an " + "0a" * 100_000,
     ]
     scored = score_toxicity(spark.createDataFrame(list(enumerate(hidden)), "doc_id int, text string"), model).orderBy("doc_id").collect()
-    assert [r.predicted for r in scored] == [1] * 6 + [0] * 3
+    assert [r.predicted for r in scored] == [1] * 7 + [0] * 3
     held = score_toxicity(table.where("doc_id >= 500"), model)
     assert held.where(F.col("predicted").cast("boolean") != F.col("toxic")).count() == 0
 
