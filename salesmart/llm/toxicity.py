@@ -50,6 +50,7 @@ _EDGES = " \t.,;:!?\"'()[]{}<>|*#%&$-_~/\\"
 _SPACED = re.compile(r"(?<!\S)(?:\w[ .\-_*~]){2,}\w(?![^\s.,;:!?])")
 #: Marks at the ends that never stand for a letter, and brackets, which rarely do there.
 _PLAIN_EDGES = "".join(c for c in _EDGES if c not in LOOKALIKES or c == "(")
+_DOUBLED = re.compile(r"(.)\1", re.DOTALL)
 #: Numbers, amounts and dates: without a letter or further marks they are what they seem.
 _NUMBER = re.compile(r"[$€#+]?\d[\d.,:/\-]*[$€%+!*]?")
 #: Letters of a spelled-out word from which words are learned; any length is found.
@@ -101,6 +102,7 @@ class Restorer:
     def __init__(self, pairs: np.ndarray, triples: np.ndarray):
         self.pairs, self.triples = pairs, triples
         self.known: dict[str, float] = {}
+        self.cleaned: dict[str, set[str]] = {}
 
     def cost(self, triple: str) -> float:
         """Negative log probability of the third character after the first two."""
@@ -136,6 +138,17 @@ class Restorer:
         starts = range(0, max(1, len(lattice) - SHARED_RUNS), PART_RUNS - SHARED_RUNS)
         return [self._likeliest(lattice[start : start + PART_RUNS]).strip() for start in starts]
 
+    def clean(self, word: str) -> set[str]:
+        """What a word reads as with doubled letters taken as one or as two; remembered."""
+        if word.isalpha() and not _DOUBLED.search(word):
+            return {word}
+        found = self.cleaned.get(word)
+        if found is None:
+            if len(self.cleaned) >= REMEMBERED_WORDS:
+                self.cleaned.clear()
+            found = self.cleaned[word] = {*self.restore(word), *self.restore(word, doubled=True)}
+        return found
+
     def _likeliest(self, lattice: list[tuple[str, ...]]) -> str:
         paths = {"  ": (0.0, "")}
         for choices in [*lattice, (" ",)]:
@@ -204,8 +217,7 @@ def clean_words(word: str, restorer: Restorer, longest: int = LEARNED_LETTERS) -
     found = {core}
     if not _NUMBER.fullmatch(word.strip(_PLAIN_EDGES)):
         for part in {core, word.strip(_PLAIN_EDGES)}:
-            for doubled in (False, True):
-                found.update(restorer.restore(part, doubled))
+            found |= restorer.clean(part)
     return found
 
 
