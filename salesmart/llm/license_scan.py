@@ -14,7 +14,7 @@ import math
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Mapping
-from itertools import repeat
+from itertools import permutations, repeat
 from pathlib import Path
 
 import numpy as np
@@ -22,24 +22,37 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Short notices by which works name their license.
+#: Short notices by which works name their license.  Those without a version also stand for versions not listed.
 NOTICES = {
+    "agpl": "This work is licensed under the GNU Affero General Public License.",
     "agpl-3.0": "This work is licensed under the GNU Affero General Public License, version 3.",
     "all-rights-reserved": "All rights reserved.",
+    "apache": "Licensed under the Apache License.",
     "apache-2.0": "Licensed under the Apache License, Version 2.0.",
+    "cc-by": "Licensed under CC BY.",
     "cc-by-4.0": "Licensed under CC BY 4.0.",
+    "cc-by-nc": "Licensed under CC BY-NC.",
     "cc-by-nc-4.0": "Licensed under CC BY-NC 4.0.",
+    "cc-by-nc-nd": "Licensed under CC BY-NC-ND.",
     "cc-by-nc-nd-4.0": "Licensed under CC BY-NC-ND 4.0.",
+    "cc-by-nc-sa": "Licensed under CC BY-NC-SA.",
     "cc-by-nc-sa-4.0": "Licensed under CC BY-NC-SA 4.0.",
+    "cc-by-nd": "Licensed under CC BY-ND.",
     "cc-by-nd-4.0": "Licensed under CC BY-ND 4.0.",
+    "cc-by-sa": "Licensed under CC BY-SA.",
     "cc-by-sa-4.0": "Licensed under CC BY-SA 4.0.",
+    "gpl": "This work is licensed under the GNU General Public License.",
     "gpl-2.0": "This work is licensed under the GNU General Public License, version 2.",
     "gpl-3.0": "This work is licensed under the GNU General Public License, version 3.",
+    "lgpl": "This work is licensed under the GNU Lesser General Public License.",
     "lgpl-2.1": "This work is licensed under the GNU Lesser General Public License, version 2.1.",
     "lgpl-3.0": "This work is licensed under the GNU Lesser General Public License, version 3.",
     "mit": "Released under the MIT License.",
+    "mpl": "This work is licensed under the Mozilla Public License.",
     "mpl-2.0": "This work is licensed under the Mozilla Public License, version 2.0.",
 }
+#: Words that tell a license from others where its short name does not spell them out.
+SPELLED = {"agpl": "affero", "gpl": "general", "lgpl": "lesser", "mpl": "mozilla"}
 #: Texts and standard file headers of common licenses, ``<license>.txt`` and ``<license>.header.txt``.
 LICENSE_TEXTS = Path(__file__).with_name("licenses")
 #: Longest word sequence of the index.
@@ -47,6 +60,7 @@ GRAM = 3
 #: Words that may be added to a notice, if more than the words that may be missing.
 ADDED = 3
 _WORD = re.compile(r"\w+")
+_VERSION = re.compile(r"-(\d+)\.(\d+)$")
 
 
 def read_notices(folder: str | Path = LICENSE_TEXTS) -> list[tuple[str, str]]:
@@ -59,6 +73,24 @@ def _words(text: str) -> list[str]:
     return _WORD.findall(text.lower())
 
 
+def _family(license: str) -> str:
+    return _VERSION.sub("", license)
+
+
+def _holds(words: list, run: list) -> bool:
+    """Whether ``run`` stands in ``words`` without a gap."""
+    return any(words[i : i + len(run)] == run for i in range(len(words) - len(run) + 1))
+
+
+def naming_words(license: str, words: list[str]) -> tuple[set[str], list[str]]:
+    """Words and version number of a license that its notice contains, and that every match must therefore have."""
+    family = _family(license)
+    named = {w for w in (*_words(family), SPELLED.get(family, "")) if w.isalpha() and w in words}
+    version = _VERSION.search(license)
+    spellings = [list(version.groups()), [version[1]]] if version else []
+    return named, next((v for v in spellings if _holds(words, v)), [])
+
+
 def winnow(hashes: list[int], window: int) -> set[int]:
     """Positions of the smallest hash (the last of equal ones) in every run of ``window``."""
     kept = set()
@@ -73,8 +105,10 @@ def winnow(hashes: list[int], window: int) -> set[int]:
 class Notice:
     """A notice as word numbers, and how far a passage may differ from it."""
 
-    def __init__(self, license: str, codes: list[int], named: set[int], least: float):
-        self.license, self.codes, self.named = license, codes, named
+    def __init__(self, license: str, codes: list[int], named: set[int], version: list[int], least: float):
+        self.license, self.codes, self.named, self.version = license, codes, named, version
+        #: Words that would make it the notice of another license.
+        self.foreign: set[int] = set()
         n = len(codes)
         self.needed = max(1, math.ceil(least * n - 1e-9))
         missing = n - self.needed
@@ -88,6 +122,10 @@ class Notice:
             self.forward[code] |= 1 << i
             self.backward[code] |= 1 << (n - 1 - i)
 
+    def names(self, words: list[int]) -> bool:
+        """Whether a matched passage names this license and version, and no other license."""
+        return self.named.issubset(words) and self.foreign.isdisjoint(words) and _holds(words, self.version)
+
     def align(self, words: list[int]) -> tuple[int, int, int]:
         """Notice words found in order in ``words``, and the first and last of them (the earliest end, then the tightest span)."""
         n, end = longest_common(self.forward, len(self.codes), words)
@@ -125,13 +163,17 @@ class NoticeIndex:
         self.places: dict[int, dict[int, list[tuple[int, int]]]] = defaultdict(lambda: defaultdict(list))
         for name, words in split:
             # What a notice calls its license must be there: "the MIT License" with another name is another license.
-            named = {self.ids[w] for w in _words(name) if w.isalpha() and w in words}
-            notice = Notice(name, [self.ids[w] for w in words], named, least)
+            named, version = naming_words(name, words)
+            notice = Notice(name, [self.ids[w] for w in words], {self.ids[w] for w in named}, [self.ids[w] for w in version], least)
             grams = self.grams(np.array(notice.codes), notice.gram)
             scrambled = [(int(g) * 2654435761) % (1 << 32) for g in grams]
             for position in winnow(scrambled, notice.window):
                 self.places[notice.gram][int(grams[position])].append((len(self.notices), position))
             self.notices.append(notice)
+        spelled = [{self.ids[w] for w in words if w.isalpha()} for _, words in split]
+        for (one, words), (other, more) in permutations(zip(self.notices, spelled), 2):
+            if words < more and len(more) == len(words) + 1 and _family(one.license) != _family(other.license):
+                one.foreign |= more - words
         self.places = {size: dict(places) for size, places in self.places.items()}
         self.keys = {size: np.array(sorted(places), dtype=np.int64) for size, places in self.places.items()}
         self.member = np.zeros((len(self.notices), len(self.ids) + 1), dtype=bool)
@@ -173,7 +215,7 @@ class NoticeIndex:
                 if np.count_nonzero(self.member[i, part]) < notice.needed:
                     continue
                 n, first, last = notice.align(part.tolist())
-                if n >= notice.needed and notice.named.issubset(part[first : last + 1].tolist()):
+                if n >= notice.needed and notice.names(part[first : last + 1].tolist()):
                     found.add((n, notice.license, n / len(notice.codes), low + first, low + last))
         return self._distinct(found)
 
@@ -199,9 +241,10 @@ def scan_licenses(
     ``notices`` are pairs of license and text, any number per license; without
     them, those of ``read_notices``.  ``coverage`` is the part of the notice's
     words found in order, at least ``least``; positions count the words of the
-    text from 0.  Words of the license's name that the notice contains must be
-    among them.  Case and punctuation do not matter.  Null and empty texts have
-    no rows.
+    text from 0.  The license's name and version must stand in the passage as far
+    as the notice has them, and no word that makes it another license ("Lesser").
+    A version without a notice of its own is reported without a version.  Case
+    and punctuation do not matter.  Null and empty texts have no rows.
     """
     pairs = read_notices() if notices is None else notices.items() if isinstance(notices, Mapping) else notices
     index = docs.sparkSession.sparkContext.broadcast(NoticeIndex(pairs, least))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from corpus_pipeline import one_of_each_group, run, weighted_sources
 from salesmart.llm.language_id import codewords, fit_languages, identify_languages
-from salesmart.llm.license_scan import NOTICES, NoticeIndex, read_notices, scan_licenses
+from salesmart.llm.license_scan import NOTICES, SPELLED, NoticeIndex, read_notices, scan_licenses
 from salesmart.llm.mixing import BLOCK_WORDS, mix_sources, sainte_lague
 from salesmart.llm.near_duplicates import near_duplicate_groups, sketch
 from salesmart.llm.neighbour_graph import nearest_neighbours
@@ -213,8 +213,58 @@ def test_notices_with_one_changed_word():
     for name, text in NOTICES.items():
         words = re.findall(r"\w+", text)
         for i, word in enumerate(words if len(words) >= 5 else []):
-            if word.isalpha() and word.lower() not in name.split("-") and word != "Lesser" and word != "Affero":
-                assert [m[0] for m in index.find(" ".join([*words[:i], "changed", *words[i + 1 :]]))] == [name]
+            found = [m[0] for m in index.find(" ".join([*words[:i], "changed", *words[i + 1 :]]))]
+            if word.isdigit() or word.lower() in name.split("-") or word.lower() == SPELLED.get(re.sub(r"-[\d.]+$", "", name)):
+                assert name not in found
+            elif word not in ("Lesser", "Affero"):
+                assert found == [name]
+
+
+@pytest.mark.parametrize(
+    "text, license",
+    [
+        ("Licensed under CC BY 3.0.", "cc-by"),
+        ("Licensed under CC BY-NC-SA 2.5.", "cc-by-nc-sa"),
+        ("This work is licensed under the GNU General Public License, version 1.", "gpl"),
+        ("This work is licensed under the GNU Lesser General Public License.", "lgpl"),
+        ("This work is licensed under the GNU Lesser General Public License, version 2.", "lgpl"),
+        ("This work is licensed under the GNU Lesser General Public License, version 2.1.", "lgpl-2.1"),
+        ("This work is licensed under the Mozilla Public License, version 1.1.", "mpl"),
+        ("This work is licensed under the Eclipse Public License, version 2.0.", None),
+        ("Licensed under the Apache License, Version 1.1.", "apache"),
+    ],
+)
+def test_names_and_versions_of_licenses_must_match(text, license):
+    assert [m[0] for m in NoticeIndex(read_notices(), 0.8).find(f"Some page. {text} More words")] == [license] * (license is not None)
+
+
+def common_words(a, b):
+    """Length of the longest common subsequence by the plain table."""
+    row = [0] * (len(b) + 1)
+    for x in a:
+        last = row
+        row = [0]
+        for j, y in enumerate(b):
+            row.append(last[j] + 1 if x == y else max(last[j + 1], row[j]))
+    return row[-1]
+
+
+def test_notices_equal_plain_alignment_with_every_notice():
+    """Changed notices among made-up words, compared with the table of every notice."""
+    rng = random.Random(8)
+    index = NoticeIndex(NOTICES.items(), 0.8)
+    for _ in range(400):
+        words = re.findall(r"\w+", NOTICES[rng.choice(sorted(NOTICES))].lower())
+        for _ in range(rng.randint(0, 2)):
+            at = rng.randrange(len(words))
+            words[at : at + rng.randint(0, 1)] = rng.choice([[], ["other"], ["lesser"], ["3"]])
+        codes = [index.ids.get(w, 0) for w in words]
+        fits = []
+        for notice in index.notices:
+            n = common_words(notice.codes, codes)
+            if n >= notice.needed and notice.names(codes):
+                fits.append((-n, -n / len(notice.codes), notice.license))
+        assert [m[0] for m in index.find(" ".join(["ba ko", *words, "lu mi"]))] == [f[2] for f in sorted(fits)[:1]], words
 
 
 def test_apportionment_equals_seat_by_seat(spark):
