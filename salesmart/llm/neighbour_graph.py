@@ -9,7 +9,9 @@ travel with them are rounded to one byte a component.
 
 Searching.  A query walks the graph greedily: the nearest vectors found so far
 are expanded until none of them is new.  All queries walk together, one join a
-step.  Results are ranked by exact distances of the original vectors.
+step.  Results are ranked by exact distances of the original vectors.  A bounded
+set of probes is also compared with all vectors: while the search misses too many
+of their neighbours, it goes on with a wider beam.
 
 Equal vectors are one node, of which the smallest ids stand for the rest, so
 any number of copies neither hides other neighbours nor gathers in one task.
@@ -24,7 +26,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.sources.scratch import materialize
+from salesmart.sources.scratch import materialize, temporary_results
 
 NEIGHBOURS = 32
 #: Neighbours of a vector, and others that name it, that are introduced in a round.
@@ -36,19 +38,25 @@ STRETCH = 384
 DIRECTIONS = 4
 #: Building ends when a round changes at most this part of all links.
 SETTLED = 0.05
-MAX_ROUNDS = 8
+#: Nearest vectors of a query that are expanded, at first.
 BEAM = 160
+#: Queries whose neighbours are also found by comparing all vectors, and the part that the search must find.
+PROBES = 100
+RECALL = 0.92
 
 
 def usable_vectors(table: DataFrame, key: str, vector: str) -> DataFrame:
     """``id`` and ``vec`` (array of double) of all rows that can be searched.
 
-    Left out are null, empty and zero vectors and those with a null or
-    non-finite component.
+    Left out are null, empty and zero vectors, those with a null or non-finite
+    component, and those of another length than most (the greater of equally
+    frequent ones).  Of rows with one id, the one with the smallest vector stays.
     """
     rows = table.select(F.col(f"`{key}`").cast("long").alias("id"), F.col(f"`{vector}`").cast("array<double>").alias("vec"))
     finite = F.forall("vec", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
-    return rows.where(F.col("id").isNotNull() & F.coalesce(finite & F.exists("vec", lambda x: x != 0), F.lit(False)))
+    rows = rows.where(F.col("id").isNotNull() & F.coalesce(finite & F.exists("vec", lambda x: x != 0), F.lit(False)))
+    usual = rows.groupBy(F.size("vec").alias("n")).count().orderBy(F.desc("count"), F.desc("n")).first()
+    return rows.where(F.size("vec") == (usual.n if usual else 0)).groupBy("id").agg(F.min("vec").alias("vec"))
 
 
 def _distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -75,9 +83,12 @@ def _pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _nearest_in_stretch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Nearest others of each vector in its stretch; the last stretch reaches back, so that none stands alone."""
+    line = None
     for batch in batches:
-        for start in range(0, len(batch), STRETCH):
-            rows = batch.iloc[start : start + STRETCH]
+        line = batch if line is None else pd.concat([line.iloc[-STRETCH // 2 :], batch])
+        for start in range(0, len(line), STRETCH):
+            rows = line.iloc[max(0, min(start, len(line) - STRETCH)) : start + STRETCH]
             vectors, ids = _unpack(rows["code"], rows["scale"]), rows["id"].to_numpy()
             away = _distances(vectors, vectors)
             np.fill_diagonal(away, np.inf)
@@ -148,7 +159,7 @@ def build_graph(vectors: DataFrame) -> DataFrame:
         first = found if first is None else first.union(found)
     graph = materialize(_nearest(first, NEIGHBOURS).withColumn("fresh", F.lit(True)), "graph")
     codes = packed.drop("along")
-    for _ in range(MAX_ROUNDS):
+    while True:
         worst = graph.groupBy("id").agg(F.max("away").alias("worst"), F.count(F.lit(1)).alias("n"))
         worst = worst.select("id", F.when(F.col("n") < NEIGHBOURS, F.lit(float("inf"))).otherwise(F.col("worst")).alias("worst"))
         guests = both_ways(graph, INTRODUCED).select(F.col("id").alias("host"), F.col("other").alias("id"), "fresh")
@@ -165,6 +176,28 @@ def build_graph(vectors: DataFrame) -> DataFrame:
     return graph
 
 
+def _true_neighbours(nodes: DataFrame, probes: DataFrame, k: int) -> DataFrame:
+    """``query`` and ``node`` of the ``k`` nearest other vectors of each probe, from comparing all."""
+    rows = probes.toPandas()
+    queries, own = rows["query"].to_numpy(), rows["node"].to_numpy()
+    wanted = np.array(rows["query_vec"].tolist())
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch) and len(queries):
+                ids = batch["id"].to_numpy()
+                away = _distances(wanted, np.stack(batch["vec"].to_numpy()))
+                away[own[:, None] == ids[None, :]] = np.inf
+                near = np.argpartition(away, min(k, len(ids)) - 1, axis=1)[:, :k]
+                best = np.take_along_axis(away, near, 1)
+                found = pd.DataFrame({"query": np.repeat(queries, near.shape[1]), "node": ids[near].ravel(), "away": best.ravel()})
+                yield found[np.isfinite(found["away"])]
+
+    order = Window.partitionBy("query").orderBy("away", "node")
+    found = nodes.mapInPandas(compare, "query bigint, node bigint, away double")
+    return found.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k).select("query", "node")
+
+
 def _exact(left: str, right: str) -> Column:
     """Euclidean distance in double precision."""
     squares = F.zip_with(left, right, lambda x, y: (x - y) * (x - y))
@@ -176,33 +209,49 @@ def nearest_neighbours(table: DataFrame, queries: Column, k: int = 10, key: str
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` (exact
     Euclidean distance), nearest first and ties to the smaller id; with fewer
-    candidates, all that were found.  Vectors are expected to be equally long.
+    candidates, all that were found.  See ``usable_vectors`` for rows that take
+    no part.
     """
-    rows = usable_vectors(table.withColumn("_query", queries), key, vector)
+    with temporary_results(table.sparkSession):
+        return materialize(_search(table, queries, k, key, vector), "neighbours", lasting=True)
+
+
+def _search(table: DataFrame, queries: Column, k: int, key: str, vector: str) -> DataFrame:
+    rows = materialize(usable_vectors(table, key, vector), "vectors")
     asked = table.where(queries).select(F.col(f"`{key}`").cast("long").alias("id")).distinct()
     # The smallest ids of equal vectors are enough to fill a result.
     copies = Window.partitionBy("vec").orderBy("id")
     few = rows.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1)
-    few = materialize(few, "vectors")
+    few = materialize(few, "distinct-vectors")
     nodes = few.where("copy = 1").select("id", "vec")
     members = few.join(nodes.select(F.col("id").alias("node"), "vec"), "vec").select("node", F.col("id").alias("member"))
     query = rows.join(asked, "id", "left_semi").join(nodes.toDF("node", "vec"), "vec")
     query = materialize(query.select(F.col("id").alias("query"), "node", F.col("vec").alias("query_vec")), "queries")
+    probes = query.orderBy(F.xxhash64("query"), "query").limit(PROBES)
+    true = materialize(_true_neighbours(nodes, probes, k), "true-neighbours")
+    enough = RECALL * true.count()
 
     links = materialize(both_ways(build_graph(nodes), NEIGHBOURS).drop("fresh"), "search-links")
-    seen = query.select("query", "node", F.lit(0.0).alias("away"), F.lit(False).alias("expanded"))
     near = Window.partitionBy("query").orderBy("away", "node")
+    start = query.select("query", "node", F.lit(0.0).alias("away"), F.lit(False).alias("expanded"))
+    ranked = materialize(start.withColumn("place", F.lit(1)), "search")
+    beam = BEAM
     while True:
-        ranked = materialize(seen.withColumn("place", F.row_number().over(near)), "search")
-        front = ranked.where(~F.col("expanded") & (F.col("place") <= BEAM))
+        waiting = ranked.where(~F.col("expanded"))
+        front = waiting.where(F.col("place") <= beam)
         if front.isEmpty():
-            break
+            found = ranked.where(F.col("place") <= k + 1).join(true, ["query", "node"], "left_semi").count()
+            if found >= enough or waiting.isEmpty():
+                break
+            beam *= 2
+            continue
         reached = front.select("query", F.col("node").alias("id")).join(links, "id")
         reached = reached.select("query", F.col("other").alias("node")).distinct().join(ranked, ["query", "node"], "left_anti")
         reached = reached.join(nodes.toDF("node", "vec"), "node").join(query.select("query", "query_vec"), "query")
         reached = reached.select("query", "node", _exact("vec", "query_vec").alias("away"), F.lit(False).alias("expanded"))
-        expanded = F.col("expanded") | (F.col("place") <= BEAM)
+        expanded = F.col("expanded") | (F.col("place") <= beam)
         seen = ranked.select("query", "node", "away", expanded.alias("expanded")).union(reached)
+        ranked = materialize(seen.withColumn("place", F.row_number().over(near)), "search")
 
     best = ranked.where(F.col("place") <= k + 1).join(members, "node").where("member != query")
     order = Window.partitionBy("query").orderBy("away", "member")

@@ -183,6 +183,21 @@ def test_nearest_neighbours_against_brute_force(spark):
     assert nearest_neighbours(table.where("vec_id < 0"), F.col("vec_id") == 0).count() == 0
 
 
+def test_lone_vectors_other_lengths_and_repeated_ids(spark):
+    """A far vector that is last on every line still gets its neighbours."""
+    rng = np.random.default_rng(4)
+    vectors = rng.standard_normal((385, 8))
+    vectors[100] = 1000.0
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(200, [2000.0] * 8), (400, [1.0, 2.0]), (500, [])]
+    found = nearest_neighbours(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>"), F.col("vec_id") % 100 == 0)
+    counts = {r.query_id: r["count"] for r in found.groupBy("query_id").count().collect()}
+    assert counts == {0: 10, 100: 10, 200: 10, 300: 10}
+    away = np.sqrt(((vectors - vectors[100]) ** 2).sum(axis=1))
+    away[100] = np.inf
+    own = found.where("query_id = 100").orderBy("rank").toPandas()
+    assert np.allclose(own.score, away[own.vec_id]) and len(set(np.argsort(away)[:10]) & set(own.vec_id)) >= 9
+
+
 def test_license_notices_with_changes(spark):
     texts = [
         "Some words. Licensed under CC BY-NC 4.0.\nMore",
