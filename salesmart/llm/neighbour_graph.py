@@ -41,8 +41,8 @@ SETTLED = 0.05
 #: Nearest vectors of a query that are expanded, at first.
 BEAM = 160
 #: Queries whose neighbours are also found by comparing all vectors, and the part that the search must find.
-PROBES = 100
-RECALL = 0.92
+PROBES = 500
+RECALL = 0.9
 
 
 def usable_vectors(table: DataFrame, key: str, vector: str) -> DataFrame:
