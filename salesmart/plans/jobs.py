@@ -25,7 +25,7 @@ from salesmart.operators.filters import SliceFilter
 from salesmart.operators.keys import assign_surrogate_keys
 from salesmart.operators.pricing import as_new_sales, price_lines
 from salesmart.operators.star import parse_transactions
-from salesmart.plans import elt, summary
+from salesmart.plans import corrections, elt, summary
 from salesmart.plans.backlog import backfill_seasons, load_exports
 from salesmart.plans.dashboard import build_page, page_rows, page_summary
 from salesmart.plans.extract import commit_cursor, rows_above, run_extract, stored_cursor
@@ -460,6 +460,28 @@ def load_export_files(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def stage_skipped_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stage export files one after another, then the sales that the cursor had passed when they arrived: those sales."""
+    wh = _warehouse(spark, "exports")
+    exports = read_raw(spark, source_dir).sale_exports()
+    cursors = corrections.stage_exports(wh, exports)
+    path = corrections.stage_skipped(wh, exports)
+    staged = read_csv_batches(spark, path or wh.path("none"))
+    arrived = exports.groupBy("transaction_id").agg(F.min("export_no").alias("export_no"))
+    passed = spark.createDataFrame(list(cursors.items()), "export_no int, passed_by bigint")
+    return staged.join(arrived, "transaction_id").join(passed, "export_no").select(*staged.columns, "export_no", "passed_by")
+
+
+def apply_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load all export files, then take over the newest version of each sale: the corrected fact and what changed."""
+    wh = _warehouse(spark, "exports")
+    raw = read_raw(spark, source_dir)
+    load_exports(wh, raw.sale_exports(), raw.stands(), raw.menu())
+    changes = corrections.apply_corrections(wh, raw.sale_exports())
+    fact = wh.read("fact_sales").join(changes.select("sale_id", "change"), "sale_id")
+    return fact.select("sale_id", "transaction_id", "timestamp", "vendor_id", "product_id", "quantity", "amount", "change")
+
+
 def backfill_till_seasons(spark: SparkSession, source_dir: str) -> DataFrame:
     """Append till backlogs by season to a store in use, with a cycle after each: what each season added."""
     raw = read_raw(spark, source_dir)

@@ -559,3 +559,36 @@ SELECT d.day, CAST(COALESCE(SUM(s.amount), 0) AS DOUBLE) AS total_revenue, COUNT
 FROM days d JOIN sales s ON CAST(s.timestamp AS DATE) BETWEEN date_trunc('year', d.day) AND d.day
 GROUP BY d.day
 """
+
+STAGE_SKIPPED_SALES_SQL = r"""
+WITH firsts AS (SELECT * FROM sale_exports QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY export_no, row_no) = 1),
+files AS (
+    SELECT export_no, COALESCE(max(greatest(max(transaction_id), 0)) OVER (
+        ORDER BY export_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS passed_by
+    FROM sale_exports GROUP BY export_no
+)
+SELECT transaction_id, NULLIF(timestamp, '') AS timestamp, vendor_id, product_id, quantity, amount, export_no, passed_by
+FROM firsts JOIN files USING (export_no) WHERE transaction_id <= passed_by
+"""
+
+APPLY_CORRECTIONS_SQL = r"""
+WITH parsed AS (
+    SELECT transaction_id, export_no, row_no, vendor_id, product_id, quantity, CAST(amount AS DECIMAL(18,2)) AS amount,
+           CASE WHEN regexp_full_match(timestamp, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?')
+                THEN TRY_CAST(timestamp AS TIMESTAMP) END AS instant
+    FROM sale_exports
+),
+firsts AS (SELECT * FROM parsed QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY export_no, row_no) = 1),
+arrived AS (SELECT transaction_id, export_no FROM firsts WHERE instant IS NOT NULL),
+lasts AS (
+    SELECT * FROM parsed WHERE instant IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY export_no DESC, row_no DESC) = 1
+)
+SELECT row_number() OVER (ORDER BY a.export_no NULLS LAST, l.transaction_id) AS sale_id, l.transaction_id, l.instant AS timestamp,
+       l.vendor_id, l.product_id, l.quantity, l.amount,
+       CASE WHEN a.transaction_id IS NULL THEN 'added'
+            WHEN (l.instant, l.vendor_id, l.product_id, l.quantity, l.amount)
+                 IS DISTINCT FROM (f.instant, f.vendor_id, f.product_id, f.quantity, f.amount) THEN 'changed'
+            ELSE 'same' END AS change
+FROM lasts l JOIN firsts f USING (transaction_id) LEFT JOIN arrived a ON a.transaction_id = l.transaction_id
+"""

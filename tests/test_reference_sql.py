@@ -74,6 +74,8 @@ CASES = {
     "missed_corrections": (jobs.missed_corrections, SQL.MISSED_CORRECTIONS_SQL),
     "product_price_history": (jobs.product_price_history, SQL.PRODUCT_PRICE_HISTORY_SQL),
     "load_export_files": (jobs.load_export_files, SQL.LOAD_EXPORT_FILES_SQL),
+    "stage_skipped_sales": (jobs.stage_skipped_sales, SQL.STAGE_SKIPPED_SALES_SQL),
+    "apply_corrections": (jobs.apply_corrections, SQL.APPLY_CORRECTIONS_SQL),
     "backfill_till_seasons": (jobs.backfill_till_seasons, SQL.BACKFILL_TILL_SEASONS_SQL),
     "filtered_page": (jobs.filtered_page, SQL.FILTERED_PAGE_SQL),
     "load_from_staging": (jobs.load_from_staging, SQL.LOAD_FROM_STAGING_SQL),

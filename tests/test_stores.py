@@ -10,12 +10,15 @@ import pytest
 
 from comparing import assert_same_rows
 from helpers import export_folder
-from salesmart.plans import elt, warehouse
+from salesmart import schemas
+from salesmart.plans import corrections, elt, warehouse
+from salesmart.plans.backlog import load_exports
 from salesmart.plans.load import load_star
 from salesmart.plans.summary import refresh_daily_summary, season_to_date
 from salesmart.plans.warehouse import STAR, Warehouse, new_root
 from salesmart.plans.writer import LOCK, single_writer
 from salesmart.sources import read_raw
+from salesmart.sources.staging import read_csv_batches
 
 SALES = [(i, f"2025-08-{28 + i % 3}T10:{i % 60:02d}:{i % 7:02d}", i % 5 or None, 1, 1, float(i)) for i in range(1, 91)]
 
@@ -126,3 +129,39 @@ def test_summary_counts_every_sale_once(spark, raw, monkeypatch):
     assert refresh_daily_summary(wh) == refresh_daily_summary(wh) == 90
     last = season_to_date(wh).orderBy("day").collect()[-1]
     assert (last.total_revenue, last.total_transactions, last.active_vendors) == (sum(s[5] for s in SALES), 90, 4)
+
+
+def test_corrections_and_skipped_sales_also_after_an_interruption(spark, raw, monkeypatch):
+    rows = [
+        (1, 1, 5, "2025-08-28T10:00:00", 1, 1, 1, 2.0),
+        (1, 2, 6, None, 1, 1, 1, 3.0),
+        (1, 3, 9, "2025-08-28T11:00:00", 1, 1, 1, 4.0),
+        (2, 1, 5, "2025-08-29T10:00:00.000000", None, 1, 2, 2.5),
+        (2, 2, 6, "2025-08-29T12:00:00", 1, 1, 1, 3.0),
+        (2, 3, 7, "", 1, 1, 1, 1.0),
+        (2, 4, 9, "2025-08-28T11:00:00.0", 1, 1, 1, 4.0),
+    ]
+    exports = spark.createDataFrame(rows, schemas.SALE_EXPORTS)
+    wh = Warehouse(spark, new_root(spark, "store"))
+    assert corrections.stage_exports(wh, exports) == {1: 0, 2: 9}
+    assert [r.transaction_id for r in read_csv_batches(spark, corrections.stage_skipped(wh, exports)).collect()] == [7]
+    assert corrections.stage_skipped(wh, exports) is None and elt.stored_cursor(wh) == 9
+
+    load_exports(wh, exports, raw.stands(), raw.menu())
+    refresh_daily_summary(wh)
+    replace = Warehouse.replace
+
+    def stop(self, name, rows):
+        replace(self, name, rows)
+        raise Interrupted
+
+    monkeypatch.setattr(Warehouse, "replace", stop)
+    with pytest.raises(Interrupted):
+        corrections.apply_corrections(wh, exports)
+    monkeypatch.undo()
+    for _ in range(2):
+        assert {r.change for r in corrections.apply_corrections(wh, exports).collect()} == {"same"}
+        fact = wh.read("fact_sales").orderBy("sale_id").collect()
+        assert [(r.sale_id, r.transaction_id, r.vendor_id, float(r.amount)) for r in fact] == [(1, 5, None, 2.5), (2, 9, 1, 4.0), (3, 6, 1, 3.0)]
+        assert [r.transaction_id for r in wh.read("rejected_sales").collect()] == [7]
+        assert season_to_date(wh).orderBy("day").collect()[-1].total_revenue == 9.5
