@@ -428,11 +428,10 @@ def price_sale_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _append_priced(spark: SparkSession, source_dir: str) -> tuple[Warehouse, DataFrame]:
-    wh = _warehouse(spark, "store")
-    wh.create(["transactions"])
+    """Store priced till lines as new sales with ids above those of the sales table, which stays as it is."""
     raw = read_raw(spark, source_dir)
-    wh.append("transactions", raw.transactions(arrival=False))
-    start = wh.max_key("transactions", "transaction_id", unique=False)
+    start = raw.transactions(arrival=False).agg(F.coalesce(F.max("transaction_id"), F.lit(0))).first()[0]
+    wh = _warehouse(spark, "store")
     new = materialize(as_new_sales(price_lines(raw.pos_lines(), raw.menu()), start))
     wh.append("transactions", new.withColumn("amount", F.col("amount").cast("double")))
     return wh, new
@@ -445,9 +444,9 @@ def sale_generator(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def append_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Append priced till lines to a copy of the sales table; returns the whole table."""
+    """The whole sales table after appending priced till lines; the new rows lie beside the stored ones."""
     wh, _ = _append_priced(spark, source_dir)
-    return wh.read("transactions")
+    return read_raw(spark, source_dir).transactions(arrival=False).unionByName(wh.read("transactions"))
 
 
 def load_export_files(spark: SparkSession, source_dir: str) -> DataFrame:
