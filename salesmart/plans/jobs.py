@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import astuple
+from datetime import date
 from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,10 +23,11 @@ from salesmart.operators import reports as R
 from salesmart.operators import staging as S
 from salesmart.operators import versions as V
 from salesmart.operators.filters import SliceFilter
+from salesmart.operators.forecast import forecast_units, units_per_day
 from salesmart.operators.keys import assign_surrogate_keys
 from salesmart.operators.pricing import as_new_sales, price_lines
-from salesmart.operators.star import parse_transactions
-from salesmart.plans import corrections, elt, summary
+from salesmart.operators.star import MemoryStar, parse_transactions
+from salesmart.plans import corrections, elt, merging, summary, withdrawals
 from salesmart.plans.backlog import backfill_seasons, load_exports
 from salesmart.plans.dashboard import build_page, page_rows, page_summary
 from salesmart.plans.extract import commit_cursor, rows_above, run_extract, stored_cursor
@@ -38,6 +40,7 @@ from salesmart.plans.warehouse import OPERATIONAL, STAR, Warehouse, new_root
 from salesmart.sources import read_raw
 from salesmart.sources.scratch import materialize
 from salesmart.sources.staging import read_csv_batches, write_csv_batch
+from salesmart.sources.tables import with_arrival
 
 
 def _warehouse(spark: SparkSession, label: str, source_dir: str | None = None, with_state: bool = False) -> Warehouse:
@@ -367,6 +370,14 @@ def product_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return V.price_history(memory_star(spark, source_dir).sales)
 
 
+def forecast_demand(
+    spark: SparkSession, source_dir: str, first_day: date = date(2026, 8, 27), last_day: date = date(2026, 9, 7)
+) -> DataFrame:
+    """Units of each product to expect per day of a fair, from the seasons of earlier years, beside those sold."""
+    daily = materialize(units_per_day(memory_star(spark, source_dir).sales), "units-per-day")
+    return forecast_units(daily, first_day, last_day)
+
+
 # ---------------------------------------------------------------- staging lines
 
 
@@ -396,23 +407,28 @@ def duplicate_staged_batches(spark: SparkSession, source_dir: str) -> DataFrame:
     return S.duplicate_batches(S.good_lines(_classified(spark, source_dir)))
 
 
-def load_from_staging(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load the star from staged lines; the first line of an id by (file, line) wins."""
+def _staged_sales(wh: Warehouse, source_dir: str) -> DataFrame:
+    """The sales of the staged lines, after setting bad lines aside; the first line of an id by (file, line) wins."""
     from salesmart.operators.dedupe import first_per_key
 
-    wh = _warehouse(spark, "staging")
     wh.create(["quarantine"])
-    classified = materialize(_classified(spark, source_dir))
+    classified = materialize(_classified(wh.spark, source_dir))
     wh.append("quarantine", S.quarantined_lines(classified))
     good = S.good_lines(classified).withColumn(
         "_arrival", F.struct(F.col("file_name").alias("file"), F.col("line_no").cast("bigint").alias("row"))
     )
-    winners = first_per_key(
+    return first_per_key(
         good.withColumn("instant", F.col("timestamp")),
         ["transaction_id"],
         ["timestamp", "instant", "vendor_id", "product_id", "quantity", "amount"],
         keep_arrival=True,
-    ).withColumn("timestamp", F.col("timestamp").cast("string"))
+    )
+
+
+def load_from_staging(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the star from staged lines; the first line of an id by (file, line) wins."""
+    wh = _warehouse(spark, "staging")
+    winners = _staged_sales(wh, source_dir).withColumn("timestamp", F.col("timestamp").cast("string"))
     raw = read_raw(spark, source_dir)
     _load_star(wh, raw.stands(), raw.menu(), winners)
     return wh.star.fact_sales
@@ -481,6 +497,40 @@ def apply_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
     return fact.select("sale_id", "transaction_id", "timestamp", "vendor_id", "product_id", "quantity", "amount", "change")
 
 
+def withdraw_export(spark: SparkSession, source_dir: str, export_no: int = 3) -> DataFrame:
+    """Load all export files, then take one back out: the fact afterwards.
+
+    ``export_no`` is the file that decides the sale now, and ``replaced`` tells
+    whether the withdrawn file decided it before.
+    """
+    wh = _warehouse(spark, "exports")
+    raw = read_raw(spark, source_dir)
+    exports = raw.sale_exports()
+    load_exports(wh, exports, raw.stands(), raw.menu())
+    withdrawals.withdraw_export(wh, exports, export_no)
+    file = F.col("export_no")
+    decided = exports.groupBy("transaction_id").agg(
+        F.min(F.when(file != export_no, file)).alias("export_no"), (F.min(file) == export_no).alias("replaced")
+    )
+    return wh.read("fact_sales").join(decided, "transaction_id").select(
+        "transaction_id", "export_no", "timestamp", "vendor_id", "product_id", "quantity", "amount", "replaced"
+    )
+
+
+def merge_stores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge a sales table, a staging folder and export files, which number their sales independently, into one star."""
+    wh = _warehouse(spark, "merged")
+    raw = read_raw(spark, source_dir)
+    wh.create(STAR)
+    _load_dim_vendor(wh, raw.stands())
+    _load_dim_product(wh, raw.menu())
+    exports = with_arrival(raw.sale_exports(), F.struct("export_no", "row_no"))
+    merging.merge_store(wh, "table", memory_star(spark, source_dir).sales)
+    merging.merge_store(wh, "staging", _staged_sales(wh, source_dir))
+    merging.merge_store(wh, "exports", MemoryStar(raw.stands(), raw.menu(), exports).sales)
+    return merging.merged_sales(wh)
+
+
 def backfill_till_seasons(spark: SparkSession, source_dir: str) -> DataFrame:
     """Append till backlogs by season to a store in use, with a cycle after each: what each season added."""
     raw = read_raw(spark, source_dir)

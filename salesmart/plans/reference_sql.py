@@ -592,3 +592,30 @@ SELECT row_number() OVER (ORDER BY a.export_no NULLS LAST, l.transaction_id) AS
             ELSE 'same' END AS change
 FROM lasts l JOIN firsts f USING (transaction_id) LEFT JOIN arrived a ON a.transaction_id = l.transaction_id
 """
+
+WITHDRAW_EXPORT_SQL = r"""
+WITH parsed AS (
+    SELECT transaction_id, export_no, row_no, vendor_id, product_id, quantity, CAST(amount AS DECIMAL(18,2)) AS amount,
+           CASE WHEN regexp_full_match(timestamp, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?')
+                THEN TRY_CAST(timestamp AS TIMESTAMP) END AS instant,
+           first_value(export_no) OVER (PARTITION BY transaction_id ORDER BY export_no, row_no) = 3 AS replaced
+    FROM sale_exports
+)
+SELECT transaction_id, export_no, instant AS timestamp, vendor_id, product_id, quantity, amount, replaced
+FROM (
+    SELECT * FROM parsed WHERE export_no <> 3
+    QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY export_no, row_no) = 1
+) WHERE instant IS NOT NULL
+"""
+
+MERGE_STORES_SQL = f"""
+SELECT row_number() OVER (ORDER BY place, transaction_id) AS sale_id, store, transaction_id AS source_id, timestamp,
+       vendor_id, product_id, quantity, amount
+FROM (
+    SELECT 1 AS place, 'table' AS store, * FROM ({SLICE_ROWS_SQL})
+    UNION ALL SELECT 2, 'staging', * FROM ({STAGED_LINES_CTES}
+        SELECT transaction_id, timestamp, vendor_id, product_id, quantity, amount FROM classified WHERE reason IS NULL
+        QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY file_name, line_no) = 1)
+    UNION ALL SELECT 3, 'exports', * FROM ({FIRST_EXPORTED_SALES_SQL})
+)
+"""

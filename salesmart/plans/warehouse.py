@@ -7,6 +7,7 @@ Layout under one root folder::
     dim_time/sale_date=.../                  time dimension, partitioned by date
     fact_sales/sale_date=.../                sales fact (+ its instant), partitioned by date
     rejected_sales/                          ids whose first row has no usable time
+    sale_sources/store=.../                  store and former id of merged sales, see ``merging``
     daily_summary/                           headline figures per day, see ``summary``
     extract_state/                           cursor history, one row per extract run
     staging/<batch>/                         staged CSV batches
@@ -46,8 +47,9 @@ TABLES: dict[str, StructType] = {
     "extract_state": schemas.EXTRACT_STATE,
     "quarantine": schemas.QUARANTINE,
     "daily_summary": schemas.DAILY_SUMMARY,
+    "sale_sources": schemas.SALE_SOURCES,
 }
-PARTITIONS: dict[str, list[str]] = {"dim_time": ["sale_date"], "fact_sales": ["sale_date"]}
+PARTITIONS: dict[str, list[str]] = {"dim_time": ["sale_date"], "fact_sales": ["sale_date"], "sale_sources": ["store"]}
 OPERATIONAL = ["vendors", "products", "transactions"]
 STAR = ["dim_vendor", "dim_product", "dim_time", "fact_sales"]
 

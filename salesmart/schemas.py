@@ -86,6 +86,9 @@ DIM_TIME_STORED = StructType(DIM_TIME.fields + [StructField("sale_date", DateTyp
 # Sales that never enter the star, with the reason (null or unparseable time).
 REJECTED_SALES = _schema(("transaction_id", LongType()), ("reason", StringType()), ("rows", LongType()))
 
+# Where the sales of a star merged from several stores come from.
+SALE_SOURCES = _schema(("sale_id", LongType()), ("store", StringType()), ("source_id", LongType()))
+
 # Partial headline figures: one line per refresh, day and range of vendor ids, whose active ones are a bitmap.
 DAILY_SUMMARY = _schema(
     ("sale_date", DateType()),

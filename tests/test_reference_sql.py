@@ -76,6 +76,8 @@ CASES = {
     "load_export_files": (jobs.load_export_files, SQL.LOAD_EXPORT_FILES_SQL),
     "stage_skipped_sales": (jobs.stage_skipped_sales, SQL.STAGE_SKIPPED_SALES_SQL),
     "apply_corrections": (jobs.apply_corrections, SQL.APPLY_CORRECTIONS_SQL),
+    "withdraw_export": (jobs.withdraw_export, SQL.WITHDRAW_EXPORT_SQL),
+    "merge_stores": (jobs.merge_stores, SQL.MERGE_STORES_SQL),
     "backfill_till_seasons": (jobs.backfill_till_seasons, SQL.BACKFILL_TILL_SEASONS_SQL),
     "filtered_page": (jobs.filtered_page, SQL.FILTERED_PAGE_SQL),
     "load_from_staging": (jobs.load_from_staging, SQL.LOAD_FROM_STAGING_SQL),
