@@ -9,9 +9,10 @@ child they can differ from its parent's by no more than the length of the edge
 times the norm of the row.  Only rows whose bounds overlap the wanted range of
 scores, and could still be among the best, are scored again.
 
-Every group meets every block of rows, each pair in a task's stream of its own,
-so no task holds more than a group and a block.  Scores are integer products of
-rounded components and thus the same everywhere.
+Every group meets every block of rows.  Both are dealt over a grid: a task
+compares a bounded number of groups with a bounded number of blocks, whatever
+the size of the table.  Scores are integer products of rounded components and
+thus the same everywhere.
 """
 
 from __future__ import annotations
@@ -29,6 +30,9 @@ from salesmart.sources.scratch import materialize, temporary_results
 #: Anchors of one spanning tree, and rows of one block.
 GROUP = 256
 BLOCK = 8192
+#: Groups and blocks that meet in one task, at most.
+GROUPS_TOGETHER = 256
+BLOCKS_TOGETHER = 16
 #: Products below this are exact in double precision.
 _EXACT = 2.0**53
 _ANY = 1 << 62
@@ -68,8 +72,10 @@ def spanning_tree(points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return order, parent, edge
 
 
-def _best_in_block(asked: dict[str, np.ndarray], rows: dict[str, np.ndarray], k: int, same_label: bool) -> Iterator[tuple]:
-    """For each ask its ``k`` best rows inside its range of scores: number of the ask, ids, scores."""
+def _best_in_block(
+    asked: dict[str, np.ndarray], tree: tuple[np.ndarray, ...], rows: dict[str, np.ndarray], k: int, same_label: bool
+) -> Iterator[tuple]:
+    """For each ask its ``k`` best rows inside its range of scores: the ask, ids, scores."""
     points, codes = asked["codes"].astype(np.float64), rows["codes"].astype(np.float64)
     largest = np.abs(points).max(initial=0) * np.abs(codes).max(initial=0) * max(1, points.shape[1])
     if largest >= _EXACT:
@@ -77,7 +83,7 @@ def _best_in_block(asked: dict[str, np.ndarray], rows: dict[str, np.ndarray], k:
     else:
         exact = points
     norm = np.sqrt((codes.astype(np.float64) ** 2).sum(axis=1))
-    order, parent, edge = spanning_tree(points)
+    order, parent, edge = tree
     least, most = np.empty((len(points), len(codes))), np.empty((len(points), len(codes)))
     for i in order:
         if parent[i] < 0:
@@ -98,7 +104,7 @@ def _best_in_block(asked: dict[str, np.ndarray], rows: dict[str, np.ndarray], k:
         inside = (score >= low) & (score <= high)
         near, score = near[inside], score[inside]
         best = np.lexsort((rows["id"][near], -score))[:k]
-        yield i, rows["id"][near[best]], score[best]
+        yield np.full(len(best), asked["ask"][i]), rows["id"][near[best]], score[best]
 
 
 _ROW_PARTS = ["id", "label", "codes"]
@@ -106,37 +112,66 @@ _ASK_PARTS = ["ask", "anchor", "label", "low", "high", "codes"]
 
 
 def _packed(rows: DataFrame, parts: list[str], by: str) -> DataFrame:
-    """One row per group of ``by`` and vector length, each column as one stretch of bytes."""
+    """One row per group of ``by`` and vector length, each column as one stretch of bytes.
+
+    Codes take as few bytes as the largest of the group needs.
+    """
 
     def pack(group: pd.DataFrame) -> pd.DataFrame:
         number = {name: group[name].to_numpy(np.int64).tobytes() for name in parts if name != "codes"}
-        return pd.DataFrame([{by: group[by].iloc[0], "size": group["size"].iloc[0], "codes": b"".join(group["codes"])} | number])
+        codes = np.frombuffer(b"".join(group["codes"]), dtype=np.int64)
+        narrow = next(t for t in (np.int16, np.int32, np.int64) if (codes.astype(t) == codes).all())
+        return pd.DataFrame([{by: group[by].iloc[0], "size": group["size"].iloc[0], "codes": codes.astype(narrow).tobytes()} | number])
 
     schema = f"{by} bigint, size int, " + ", ".join(f"{name} binary" for name in parts)
     return rows.select(by, "size", *parts).groupBy(by, "size").applyInPandas(pack, schema)
 
 
+def _numbers(packed: dict, parts: list[str]) -> dict[str, np.ndarray]:
+    found = {name: np.frombuffer(packed[name], dtype=np.int64) for name in parts if name != "codes"}
+    shape = (len(found["label"]), packed["size"])
+    width = len(packed["codes"]) // max(1, shape[0] * shape[1])
+    codes = np.frombuffer(packed["codes"], dtype=f"i{width or 8}").reshape(shape)
+    return found | {"codes": codes.astype(np.int64)}
+
+
+def best_of_blocks(groups: DataFrame, blocks: DataFrame, n_blocks: int, k: int, same_label: bool) -> DataFrame:
+    """``ask``, ``id`` and ``score`` of the best rows of each ask, up to ``k`` from every task that met it."""
+    tasks = groups.sparkSession.sparkContext.defaultParallelism
+    together = min(BLOCKS_TOGETHER, -(-n_blocks // tasks))
+    n_groups = (groups.agg(F.max("group")).first()[0] or 0) + 1
+
+    def part(number: str, size: int) -> Column:
+        return F.floor(F.col(number) / size).cast("int")
+
+    def every(n: int, size: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit((n - 1) // size)))
+
+    asked = groups.select("size", *_ASK_PARTS, part("group", GROUPS_TOGETHER).alias("row"), every(n_blocks, together).alias("column"))
+    rows = blocks.select("size", *_ROW_PARTS, part("block", together).alias("column"), every(n_groups, GROUPS_TOGETHER).alias("row"))
+
+    def search(groups: pd.DataFrame, blocks: pd.DataFrame) -> pd.DataFrame:
+        best = [pd.DataFrame({"ask": [], "id": [], "score": []}, dtype=np.int64)]
+        blocks = [_numbers(block, _ROW_PARTS) for block in blocks.to_dict("records")]
+        for group in groups.to_dict("records") if blocks else []:
+            group = _numbers(group, _ASK_PARTS)
+            tree = spanning_tree(group["codes"].astype(np.float64))
+            found = [part for block in blocks for part in _best_in_block(group, tree, block, k, same_label)]
+            found = pd.DataFrame(dict(zip(["ask", "id", "score"], map(np.concatenate, zip(*found)))))
+            best.append(found.sort_values(["score", "id"], ascending=[False, True]).groupby("ask").head(k))
+        return pd.concat(best)
+
+    cell = ["size", "row", "column"]
+    return asked.groupBy(*cell).cogroup(rows.groupBy(*cell)).applyInPandas(search, "ask bigint, id bigint, score bigint")
+
+
 def _best(asks: DataFrame, blocks: DataFrame, n_blocks: int, k: int, same_label: bool) -> DataFrame:
     """``ask``, ``id``, ``score`` and ``rank`` of the ``k`` best rows of each ask."""
     order = ["size", "along", "anchor", "ask"]
     asks = assign_surrogate_keys(asks, order, "number", start_after=-1).withColumn("group", F.floor(F.col("number") / GROUP))
     groups = materialize(_packed(asks, _ASK_PARTS, "group"), "anchor-groups")
-    groups = groups.select("size", F.struct(*_ASK_PARTS).alias("asked"), F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("block"))
-
-    def numbers(packed: dict, parts: list[str], size: int) -> dict[str, np.ndarray]:
-        found = {name: np.frombuffer(packed[name], dtype=np.int64) for name in parts}
-        return found | {"codes": found["codes"].reshape(len(found["label"]), size)}
-
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for size, asked, rows in zip(batch["size"], batch["asked"], batch["rows"]):
-                asked, rows = numbers(asked, _ASK_PARTS, size), numbers(rows, _ROW_PARTS, size)
-                found = [(np.full(len(ids), asked["ask"][i]), ids, score) for i, ids, score in _best_in_block(asked, rows, k, same_label)]
-                yield pd.DataFrame(dict(zip(["ask", "id", "score"], map(np.concatenate, zip(*found)))))
-
-    rows = blocks.select("block", "size", F.struct(*_ROW_PARTS).alias("rows"))
-    found = groups.join(rows, ["block", "size"]).mapInPandas(search, "ask bigint, id bigint, score bigint")
     best = Window.partitionBy("ask").orderBy(F.desc("score"), "id")
+    found = best_of_blocks(groups, blocks, n_blocks, k, same_label)
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
 
 

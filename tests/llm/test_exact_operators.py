@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from salesmart.llm import hard_negatives
 from salesmart.llm.hard_negatives import mine_hard_negatives, spanning_tree
 from salesmart.llm.joins import rows_with, rows_without
 from salesmart.llm.merkle import build_manifest, proof_digest
@@ -129,3 +130,24 @@ def test_hard_negatives_equal_a_plain_search(spark):
             want += [(anchor, positive, n, i, score[positive], score[i]) for n, i in enumerate(fits[:5], start=1)]
     assert got == sorted(want)
     assert mine_hard_negatives(table.where("false"), F.col("id") % 10 == 0).count() == 0
+
+
+def test_hard_negatives_of_many_blocks_without_a_broadcast(spark, monkeypatch):
+    rng = random.Random(3)
+    rows = [(i, [rng.gauss(0, 200) for _ in range(4)], i % 3) for i in range(400)]
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int")
+    want = sorted(mine_hard_negatives(table, F.col("id") % 4 == 0).collect())
+
+    plans, compare = [], hard_negatives.best_of_blocks
+
+    def watched(*args, **kwargs):
+        found = compare(*args, **kwargs)
+        plans.append(found._jdf.queryExecution().executedPlan().toString())
+        return found
+
+    for name, size in {"GROUP": 16, "BLOCK": 10, "GROUPS_TOGETHER": 3, "BLOCKS_TOGETHER": 4}.items():
+        monkeypatch.setattr(hard_negatives, name, size)
+    monkeypatch.setattr(hard_negatives, "best_of_blocks", watched)
+    assert sorted(mine_hard_negatives(table, F.col("id") % 4 == 0).collect()) == want
+    # Every block meets every group, so a broadcast of either side would outgrow the driver.
+    assert len(plans) == 2 and not any("Broadcast" in plan for plan in plans)
