@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.operators.keys import assign_surrogate_keys
+from salesmart.operators.keys import in_key_order
 from salesmart.plans.load import load_dim_time
 from salesmart.plans.summary import refresh_daily_summary
 from salesmart.plans.warehouse import STAR, Warehouse
@@ -32,9 +32,8 @@ def merge_store(wh: Warehouse, store: str, sales: DataFrame) -> int:
         known = wh.read("sale_sources").where(own).select("source_id")
         new = materialize(sales.select("source_id").join(known, "source_id", "left_anti"), "new-ids")
         if not new.isEmpty():
-            start = wh.max_key("sale_sources", "sale_id")
-            numbered = assign_surrogate_keys(new, ["source_id"], "sale_id", start)
-            wh.append_numbered("sale_sources", numbered.withColumn("store", F.lit(store)), start)
+            placed = in_key_order(new, ["source_id"]).withColumn("store", F.lit(store))
+            wh.append_numbered("sale_sources", placed, "sale_id", wh.max_key("sale_sources", "sale_id"))
 
         absent = wh.read("sale_sources").where(own).join(wh.read("fact_sales").select("sale_id"), "sale_id", "left_anti")
         added = materialize(sales.join(absent, "source_id"), "merged-sales")

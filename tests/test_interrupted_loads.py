@@ -95,3 +95,25 @@ def test_sale_time_text_ignores_the_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert found == {"2025-03-09T02:30:00.000000", "2025-03-09T02:30:00.040500"}
+
+
+def test_first_rows_carry_their_file_name_once(spark):
+    from salesmart.operators.star import first_sales, parse_transactions
+
+    folder = new_root(spark, "parts")
+    rows = read_raw(spark, export_folder(spark, transactions=SALES, **CATALOG)).transactions(arrival=False)
+    rows.repartition(3).write.parquet(f"{folder}/transactions.parquet")
+    first = first_sales(parse_transactions(read_raw(spark, folder).transactions()))
+    assert first.count() == len(SALES)
+    assert first._jdf.queryExecution().executedPlan().toString().count("partial_min_by(") == 1
+
+
+def test_load_stores_new_rows_once_before_it_appends_them(spark, monkeypatch):
+    from salesmart.operators import keys
+
+    written = []
+    monkeypatch.setattr(keys, "materialize", lambda df, label: written.append(label))
+    raw = read_raw(spark, export_folder(spark, transactions=SALES, **CATALOG))
+    wh = Warehouse(spark, new_root(spark, "once"))
+    assert _load(wh, raw).fact_sales == len(SALES) and not written
+    assert [r.sale_id for r in wh.read("fact_sales").orderBy("transaction_id").collect()] == list(range(1, len(SALES) + 1))
