@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import os
 import random
 import re
 from collections import Counter
@@ -12,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import one_of_each_group, run, weighted_sources
+from salesmart.llm import neighbour_graph
 from salesmart.llm.language_id import codewords, fit_languages, identify_languages
 from salesmart.llm.license_scan import NOTICES, SPELLED, NoticeIndex, read_notices, scan_licenses
 from salesmart.llm.mixing import BLOCK_WORDS, mix_sources, sainte_lague
@@ -22,6 +24,7 @@ from salesmart.llm.quality_rules import apply_quality_rules
 from salesmart.llm.sharding import permute, shard_documents
 from salesmart.llm.toxicity import fit_toxicity, score_toxicity
 from salesmart.llm.url_filters import filter_captures, validity_intervals
+from salesmart.sources.scratch import keep_latest
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, kept string"
 ODD_TEXTS = [None, "", " \t\n ", "?!", "word", "x" * 5000, "a b c a b c a b c", "ＡＢ é\u00a0ß \U0001f600 \x00 ▁ end", "two\n\ntwo\ntwo"]
@@ -188,6 +191,24 @@ def test_nearest_neighbours_against_brute_force(spark):
     assert nearest_neighbours(table.where("vec_id < 0"), F.col("vec_id") == 0).count() == 0
 
 
+def test_search_keeps_only_the_latest_of_its_steps(spark, monkeypatch):
+    left = []
+
+    def count_steps(session, label):
+        keep_latest(session, label)
+        folders = os.listdir(f"{root}/salesmart-scratch")
+        left.append(len({f for f in folders if f.rsplit("-", 1)[0] == label} - before))
+
+    root = spark.conf.get("spark.checkpoint.dir").removeprefix("file:")
+    before = set(os.listdir(f"{root}/salesmart-scratch")) if os.path.isdir(f"{root}/salesmart-scratch") else set()
+    monkeypatch.setattr(neighbour_graph, "keep_latest", count_steps)
+    rng = np.random.default_rng(4)
+    rows = [(i, v.tolist()) for i, v in enumerate(rng.standard_normal((600, 8)))]
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    assert nearest_neighbours(table, F.col("vec_id") % 100 == 0).count() == 60
+    assert len(left) > 2 and set(left) == {1}
+
+
 def test_lone_vectors_other_lengths_and_repeated_ids(spark):
     """A far vector that is last on every line still gets its neighbours."""
     rng = np.random.default_rng(4)
