@@ -30,17 +30,17 @@ def merge_store(wh: Warehouse, store: str, sales: DataFrame) -> int:
         own = F.col("store") == store
         sales = sales.withColumnRenamed("transaction_id", "source_id")
         known = wh.read("sale_sources").where(own).select("source_id")
-        new = materialize(sales.select("source_id").join(known, "source_id", "left_anti"), "new-ids")
+        new = materialize(sales.select("source_id").join(known.hint("merge"), "source_id", "left_anti"), "new-ids")
         if not new.isEmpty():
             placed = in_key_order(new, ["source_id"]).withColumn("store", F.lit(store))
             wh.append_numbered("sale_sources", placed, "sale_id", wh.max_key("sale_sources", "sale_id"))
 
-        absent = wh.read("sale_sources").where(own).join(wh.read("fact_sales").select("sale_id"), "sale_id", "left_anti")
-        added = materialize(sales.join(absent, "source_id"), "merged-sales")
+        absent = wh.read("sale_sources").where(own).join(wh.read("fact_sales").select("sale_id").hint("merge"), "sale_id", "left_anti")
+        added = materialize(sales.join(absent.hint("merge"), "source_id"), "merged-sales")
         n = added.count()
         if n:
             load_dim_time(wh, added.select(F.col("timestamp").alias("instant")))
-            keyed = added.join(wh.read("dim_time").select("time_id", "timestamp", "sale_date"), "timestamp")
+            keyed = added.join(wh.read("dim_time").select("time_id", "timestamp", "sale_date").hint("merge"), "timestamp")
             wh.append("fact_sales", keyed.withColumn("transaction_id", F.col("sale_id")))
     refresh_daily_summary(wh)
     return n

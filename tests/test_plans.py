@@ -7,6 +7,7 @@ import pytest
 from helpers import golden_folder
 from salesmart.operators import reports as R
 from salesmart.operators.filters import SliceFilter
+from salesmart.plans import load
 from salesmart.plans.load import load_star
 from salesmart.plans.reports import memory_star
 from salesmart.plans.warehouse import Warehouse, new_root
@@ -72,3 +73,19 @@ def test_breakdowns_aggregate_before_joining_dimensions(spark, sf0001):
     tree = _tree(plan(R.top_vendors(memory_star(spark, sf0001))))
     join = next(i for i, line in enumerate(tree) if "Join" in line)
     assert any("HashAggregate" in line for line in tree[join + 1 :])
+
+
+def test_loads_do_not_broadcast_stored_keys(spark, monkeypatch):
+    plans, materialize = [], load.materialize
+
+    def record(df, *args):
+        plans.append(plan(df))
+        return materialize(df, *args)
+
+    monkeypatch.setattr(load, "materialize", record)
+    raw = read_raw(spark, golden_folder(spark))
+    wh = Warehouse(spark, new_root(spark, "plans"))
+    for _ in range(2):
+        load_star(wh, raw.stands(), raw.menu(), raw.transactions())
+    assert len(plans) == 4
+    assert all("SortMergeJoin" in text and "BroadcastHashJoin" not in text for text in plans)
