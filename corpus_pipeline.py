@@ -17,7 +17,7 @@ from salesmart.llm.mixing import mix_sources
 from salesmart.llm.near_duplicates import near_duplicate_groups
 from salesmart.llm.pieces import encode_texts, read_vocabulary
 from salesmart.llm.quality_rules import apply_quality_rules
-from salesmart.sources.scratch import materialize
+from salesmart.sources.scratch import materialize, short_lived_shuffles, temporary_results
 
 DOCUMENT = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -48,12 +48,17 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def weighted_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Take each document as often as the mix asks for, rounded to whole documents."""
+    """Take each document as often as the mix asks for, rounded to whole documents.
+
+    Expects each id once.  Documents taken once stay where they are; only texts to repeat are moved to meet their number.
+    """
     times = F.when(F.col("size") > 0, F.round(F.try_divide("taken", "size"))).otherwise(F.lit(0)).cast("int")
-    copies = mix_sources(docs).select("doc_id", times.alias("times")).where("times > 0")
-    copies = materialize(copies, "mix-copies")
-    taken = docs.select(*DOCUMENT).join(copies, "doc_id")
-    return taken.select(*DOCUMENT, F.explode(F.sequence(F.lit(1), "times"))).select(*DOCUMENT)
+    changed = materialize(mix_sources(docs).select("doc_id", times.alias("times")).where("times != 1"), "mix-copies")
+    rows = docs.select(*DOCUMENT)
+    several = changed.where("times > 1")
+    repeated = rows_with(rows, several, "doc_id").join(several, "doc_id")
+    repeated = repeated.select(*DOCUMENT, F.explode(F.sequence(F.lit(1), "times"))).select(*DOCUMENT)
+    return rows_without(rows, changed, "doc_id").unionByName(repeated)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -71,8 +76,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """All stages over the documents of ``folder``."""
+    """All stages over the documents of ``folder``.
+
+    The result of each stage stays; its intermediate tables and shuffle files go as soon as that is stored.
+    """
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, folder), f"stage-{name.replace(' ', '-')}")
+        with short_lived_shuffles(spark), temporary_results(spark):
+            docs = materialize(stage(spark, docs, folder), f"stage-{name.replace(' ', '-')}", lasting=True)
     return docs

@@ -397,3 +397,14 @@ def test_pipeline_takes_each_document_once_and_runs_on_odd_tables(docs, tmp_path
         rows.write.parquet(f"{tmp_path}/{name}/documents.parquet")
         found = run(docs.sparkSession, f"{tmp_path}/{name}")
         assert {"doc_id", "piece_ids"} <= set(found.columns) and (found.count() > 0) == (name == "some")
+
+
+def test_pipeline_leaves_only_the_results_of_its_stages(docs, tmp_path):
+    spark = docs.sparkSession
+    folder = f"{spark.conf.get('spark.checkpoint.dir')}/salesmart-scratch".removeprefix("file:")
+    before = set(os.listdir(folder)) if os.path.exists(folder) else set()
+    table = docs.select("doc_id", "text", "lang", "source", F.length("text").alias("n_chars")).where("doc_id % 5 = 0")
+    table.write.parquet(f"{tmp_path}/documents.parquet")
+    run(spark, str(tmp_path))
+    left = set(os.listdir(folder)) - before
+    assert len(left) == 5 and all(name.startswith("stage-") for name in left)
