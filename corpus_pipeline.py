@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm.joins import rows_with, rows_without
+from salesmart.llm.joins import rows_with, rows_without, with_lookup
 from salesmart.llm.language_id import UNDETERMINED, fit_languages, identify_languages
 from salesmart.llm.mixing import mix_sources
 from salesmart.llm.near_duplicates import near_duplicate_groups
@@ -30,8 +30,16 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop texts that fail the base rules or the limits of their language and source."""
-    return apply_quality_rules(docs.select(*DOCUMENT)).where("kept").select(*DOCUMENT)
+    """Drop texts that fail the base rules or the limits of their language and source.
+
+    Verdicts are stored without the texts.  A hash of the document and all that its verdict
+    depends on brings them together again, so rows may repeat an id with another text.
+    """
+    told_apart = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("doc_id", "lang", "source")]
+    nulls = [F.col(c).isNull() for c in ("doc_id", "text", "lang", "source")]
+    rows = docs.select(*DOCUMENT, F.xxhash64(*told_apart, *nulls, "text").alias("_row"))
+    low = apply_quality_rules(rows, keep_text=False).where("not kept").select("_row")
+    return rows_without(rows, materialize(low, "low-quality"), "_row").select(*DOCUMENT)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -50,15 +58,12 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def weighted_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take each document as often as the mix asks for, rounded to whole documents.
 
-    Expects each id once.  Documents taken once stay where they are; only texts to repeat are moved to meet their number.
+    Expects each id once.  Documents taken once stay where they are; the others are moved once to meet their number.
     """
     times = F.when(F.col("size") > 0, F.round(F.try_divide("taken", "size"))).otherwise(F.lit(0)).cast("int")
     changed = materialize(mix_sources(docs).select("doc_id", times.alias("times")).where("times != 1"), "mix-copies")
-    rows = docs.select(*DOCUMENT)
-    several = changed.where("times > 1")
-    repeated = rows_with(rows, several, "doc_id").join(several, "doc_id")
-    repeated = repeated.select(*DOCUMENT, F.explode(F.sequence(F.lit(1), "times"))).select(*DOCUMENT)
-    return rows_without(rows, changed, "doc_id").unionByName(repeated)
+    counted = with_lookup(docs.select(*DOCUMENT), changed, "doc_id").withColumn("times", F.coalesce("times", F.lit(1)))
+    return counted.where("times > 0").select(*DOCUMENT, F.explode(F.sequence(F.lit(1), "times"))).select(*DOCUMENT)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

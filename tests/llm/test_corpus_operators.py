@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import one_of_each_group, run, weighted_sources
+from corpus_pipeline import good_quality, one_of_each_group, run, weighted_sources
 from salesmart.llm import neighbour_graph
 from salesmart.llm.language_id import codewords, fit_languages, identify_languages
 from salesmart.llm.license_scan import NOTICES, SPELLED, NoticeIndex, read_notices, scan_licenses
@@ -408,3 +408,19 @@ def test_pipeline_leaves_only_the_results_of_its_stages(docs, tmp_path):
     run(spark, str(tmp_path))
     left = set(os.listdir(folder)) - before
     assert len(left) == 5 and all(name.startswith("stage-") for name in left)
+
+
+def test_quality_stage_keeps_good_rows_and_stores_no_texts(docs):
+    spark = docs.sparkSession
+    folder = f"{spark.conf.get('spark.checkpoint.dir')}/salesmart-scratch".removeprefix("file:")
+    before = set(os.listdir(folder)) if os.path.exists(folder) else set()
+    table = docs.select("doc_id", "text", "lang", "source", F.length("text").alias("n_chars"))
+    # Made-up rows that repeat ids, with the same text or another one, or lack an id.
+    other = table.where("doc_id < 60").withColumn("text", F.lit("too short"))
+    table = table.union(table.where("doc_id % 3 = 0")).union(other).union(table.where("doc_id = 7").withColumn("doc_id", F.lit(None)))
+    found = good_quality(spark, table, "")
+    stored = [spark.read.parquet(f"{folder}/{name}").columns for name in set(os.listdir(folder)) - before]
+    assert stored and all("text" not in columns for columns in stored)
+    expected = apply_quality_rules(table).where("kept").select(*table.columns)
+    order = lambda rows: sorted(map(tuple, rows.collect()), key=repr)
+    assert order(found) == order(expected) and found.count() > 0
