@@ -7,6 +7,8 @@ import pytest
 from helpers import golden_folder
 from salesmart.operators import reports as R
 from salesmart.operators.filters import SliceFilter
+from salesmart.operators.dedupe import without_stored
+from salesmart.operators.star import first_sales, parse_transactions, with_time_flag
 from salesmart.plans import load
 from salesmart.plans.load import load_star
 from salesmart.plans.reports import memory_star
@@ -89,3 +91,13 @@ def test_loads_do_not_broadcast_stored_keys(spark, monkeypatch):
         load_star(wh, raw.stands(), raw.menu(), raw.transactions())
     assert len(plans) == 4
     assert all("SortMergeJoin" in text and "BroadcastHashJoin" not in text for text in plans)
+
+
+def test_sales_meet_stored_ids_without_their_time_text(spark, stored):
+    rows = with_time_flag(parse_transactions(read_raw(spark, golden_folder(spark)).transactions()))
+    known = stored.read("fact_sales").select("transaction_id")
+    assert without_stored(rows, known.where("transaction_id > 1000"), "transaction_id") is rows
+    left = without_stored(rows, known.where("transaction_id <= 10"), "transaction_id")
+    exchanged = [line for line in plan(first_sales(left)).split("\n\n") if ") Exchange" in line]
+    assert exchanged and not any("timestamp#" in line for line in exchanged)
+    assert sorted(r.transaction_id for r in first_sales(left).collect()) == list(range(11, 31))
