@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.operators.dedupe import without_stored
 from salesmart.operators.keys import in_key_order
 from salesmart.plans.load import load_dim_time
 from salesmart.plans.summary import refresh_daily_summary
@@ -28,14 +29,14 @@ def merge_store(wh: Warehouse, store: str, sales: DataFrame) -> int:
         wh.create([*STAR, "sale_sources"])
         wh.finish_append("sale_sources", "sale_id")
         own = F.col("store") == store
-        sales = sales.withColumnRenamed("transaction_id", "source_id")
+        sales = materialize(sales.withColumnRenamed("transaction_id", "source_id"), "store-sales")
         known = wh.read("sale_sources").where(own).select("source_id")
-        new = materialize(sales.select("source_id").join(known.hint("merge"), "source_id", "left_anti"), "new-ids")
+        new = materialize(without_stored(sales.select("source_id"), known, "source_id"), "new-ids")
         if not new.isEmpty():
             placed = in_key_order(new, ["source_id"]).withColumn("store", F.lit(store))
             wh.append_numbered("sale_sources", placed, "sale_id", wh.max_key("sale_sources", "sale_id"))
 
-        absent = wh.read("sale_sources").where(own).join(wh.read("fact_sales").select("sale_id").hint("merge"), "sale_id", "left_anti")
+        absent = without_stored(wh.read("sale_sources").where(own), wh.read("fact_sales").select("sale_id"), "sale_id")
         added = materialize(sales.join(absent.hint("merge"), "source_id"), "merged-sales")
         n = added.count()
         if n:
